@@ -63,7 +63,7 @@ def parse_day(c: Column | str) -> Column:
     all give NULL without raising under ANSI mode.
     """
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
+    return F.when(c.rlike(r"^[0-9]{8}\z"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def month_text(day: Column | str) -> Column:
@@ -105,7 +105,7 @@ def redemption_label(received_on: Column | str, used_on: Column | str,
 
 def _number_or_null(text: Column) -> Column:
     """A decimal number with optional surrounding white space, as a double."""
-    pattern = r"^\s*(" + DECIMAL_PATTERN + r")\s*$"
+    pattern = r"^\s*(" + DECIMAL_PATTERN + r")\s*\z"
     return F.when(text.rlike(pattern),
                   F.regexp_extract(text, pattern, 1).try_cast("double"))
 

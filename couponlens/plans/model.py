@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from couponlens.model import evaluate as ev
-from couponlens.model.features import feature_array, redemption_features, scoring_features
+from couponlens.model import features as feat
+from couponlens.model.features import feature_array
 from couponlens.model.fit import coefficient_table, coefficients, fit_model, score
 from couponlens.model.persist import load_model, save_model
 from couponlens.model.split import keyed_split, random_split
@@ -26,17 +27,17 @@ PREDICTION_COLUMNS = ("user_id", "merchant_id", "coupon_id", "date_received", "u
 
 
 def _features(spark: SparkSession, root: str) -> DataFrame:
-    return redemption_features(read_offline_log(spark, root))
+    return feat.redemption_features(read_offline_log(spark, root))
 
 
-def redemption_features_table(spark: SparkSession, root: str) -> DataFrame:
+def redemption_features(spark: SparkSession, root: str) -> DataFrame:
     """Labelled feature table: ids, received_on, label and the three features."""
     return _features(spark, root)
 
 
-def scoring_features_table(spark: SparkSession, root: str) -> DataFrame:
+def scoring_features(spark: SparkSession, root: str) -> DataFrame:
     """Unlabelled feature table of the July receipts, same rules as training."""
-    return scoring_features(read_scoring_log(spark, root))
+    return feat.scoring_features(read_scoring_log(spark, root))
 
 
 def feature_vectors(spark: SparkSession, root: str) -> DataFrame:
@@ -93,7 +94,7 @@ def validation_auc_binned(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _predictions(scoring: DataFrame, weights: dict[str, float]) -> DataFrame:
-    rows = scoring_features(scoring, keep_text_date=True)
+    rows = feat.scoring_features(scoring, keep_text_date=True)
     return score(rows, weights).select(*PREDICTION_COLUMNS)
 
 
@@ -114,7 +115,7 @@ def saved_model_scoring(spark: SparkSession, root: str, model_path: str | None =
 
 def fit_random_split(offline: DataFrame, seed: int = 42):
     """The original job's model: fit on a seeded random 80%; returns (model, validation)."""
-    split = random_split(redemption_features(offline), seed=seed).persist()
+    split = random_split(feat.redemption_features(offline), seed=seed).persist()
     model = fit_model(split.where(F.col("side") == "train"))
     return model, split.where(F.col("side") == "validation")
 
@@ -140,11 +141,11 @@ __all__ = [
     "keyed_train_validation_split",
     "keyed_validation_auc",
     "predict_redemption",
-    "redemption_features_table",
+    "redemption_features",
     "redemption_model_fit",
     "redemption_validation_auc",
     "saved_model_scoring",
-    "scoring_features_table",
+    "scoring_features",
     "train_validation_split",
     "validation_auc_binned",
     "validation_scores",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from couponlens.functions import days_between, month_text, parse_day, ratio
 from couponlens.functions import REDEMPTION_WINDOW_DAYS
-from couponlens.model.features import redemption_features, scoring_features
+from couponlens.model import features as feat
 from couponlens.operators import consumption as cons
 from couponlens.operators import receipts as rec
 from couponlens.operators.ranking import top_k
@@ -135,7 +135,7 @@ def merchant_redemption_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _feature_rate(spark: SparkSession, root: str, feature: str) -> DataFrame:
-    features = redemption_features(read_offline_log(spark, root))
+    features = feat.redemption_features(read_offline_log(spark, root))
     return _rate_by(features, [feature])
 
 
@@ -242,8 +242,8 @@ def scoring_feature_drift(spark: SparkSession, root: str) -> DataFrame:
         total = F.sum("n").over(Window.partitionBy("feature"))
         return counts.select("feature", "value", (F.col("n") / total).alias(name))
 
-    history = shares(redemption_features(read_offline_log(spark, root)), "history_share")
-    july = shares(scoring_features(read_scoring_log(spark, root)), "scoring_share")
+    history = shares(feat.redemption_features(read_offline_log(spark, root)), "history_share")
+    july = shares(feat.scoring_features(read_scoring_log(spark, root)), "scoring_share")
     return (history.join(july, ["feature", "value"], "full_outer")
             .select("feature", "value",
                     F.coalesce("history_share", F.lit(0.0)).alias("history_share"),

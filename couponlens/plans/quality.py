@@ -20,16 +20,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from couponlens.functions import DECIMAL_PATTERN, is_missing, parse_day
 from couponlens.sources.tables import read_offline_log, read_online_log, read_scoring_log
 
-_NUMBER = "^" + DECIMAL_PATTERN + "$"
-_PAIR = "^(" + DECIMAL_PATTERN + "):(" + DECIMAL_PATTERN + ")$"
+_NUMBER = "^" + DECIMAL_PATTERN + r"\z"
+_PAIR = "^(" + DECIMAL_PATTERN + "):(" + DECIMAL_PATTERN + r")\z"
 
 
 def _valid_number(c: Column, spaces: bool) -> Column:
-    pattern = r"^\s*" + DECIMAL_PATTERN + r"\s*$" if spaces else _NUMBER
+    pattern = r"^\s*" + DECIMAL_PATTERN + r"\s*\z" if spaces else _NUMBER
     return c.rlike(pattern)
 
 
@@ -40,7 +41,7 @@ def _valid_discount(c: Column, allow_fixed: bool) -> Column:
 
 
 def _valid_coupon(c: Column, allow_fixed: bool) -> Column:
-    ok = c.rlike("^[0-9]+$")
+    ok = c.rlike(r"^[0-9]+\z")
     return ok | (c == "fixed") if allow_fixed else ok
 
 
@@ -65,6 +66,12 @@ def _bad(name: str, online: bool) -> Column:
     return ~is_missing(name, null_token=online) & ~F.coalesce(rule, F.lit(False))
 
 
+def _missing(df: DataFrame, name: str, online: bool) -> Column:
+    """Missing value test; the ``null`` token only applies to text columns."""
+    text = isinstance(df.schema[name].dataType, StringType)
+    return is_missing(name, null_token=online and text)
+
+
 def table_report(df: DataFrame, table_name: str, online: bool) -> DataFrame:
     """Long-form ``(table_name, column_name, rows, missing, bad, repeated_rows)``.
 
@@ -78,7 +85,7 @@ def table_report(df: DataFrame, table_name: str, online: bool) -> DataFrame:
     counts = distinct_rows.agg(
         F.sum(weight).alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
-        *[F.sum(F.when(is_missing(c, null_token=online), weight).otherwise(0)).alias(f"m_{i}")
+        *[F.sum(F.when(_missing(df, c, online), weight).otherwise(0)).alias(f"m_{i}")
           for i, c in enumerate(cols)],
         *[F.sum(F.when(_bad(c, online), weight).otherwise(0)).alias(f"b_{i}")
           for i, c in enumerate(cols)],
