@@ -93,24 +93,30 @@ def validation_auc_binned(spark: SparkSession, root: str) -> DataFrame:
     return ev.binned_auc(_keyed_validation_scores(spark, root))
 
 
-def _predictions(scoring: DataFrame, weights: dict[str, float]) -> DataFrame:
+def predictions_for(scoring: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """Usable scoring rows scored with ``weights``, in the prediction table's columns."""
     rows = feat.scoring_features(scoring, keep_text_date=True)
     return score(rows, weights).select(*PREDICTION_COLUMNS)
 
 
 def keyed_predictions(spark: SparkSession, root: str) -> DataFrame:
     """July receipts scored by the keyed-fit model (no refit on scoring data)."""
-    return _predictions(read_scoring_log(spark, root), keyed_weights(spark, root))
+    return predictions_for(read_scoring_log(spark, root), keyed_weights(spark, root))
 
 
 def saved_model_scoring(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
-    """Fits the keyed model, saves it, reloads it and scores the July receipts."""
+    """Fits the keyed model, saves it, and scores the July receipts from a new session.
+
+    The new session shares the cluster but nothing else, so the scores
+    depend only on what was written to ``model_path``.
+    """
     split = keyed_split(_features(spark, root))
     model = fit_model(split.where(F.col("side") == "train"))
     path = model_path or scratch_dir(spark, "redemption-model")
     save_model(spark, model, path)
-    reloaded = load_model(spark, path)
-    return _predictions(read_scoring_log(spark, root), coefficients(reloaded))
+    later = spark.newSession()
+    reloaded = load_model(later, path)
+    return predictions_for(read_scoring_log(later, root), coefficients(reloaded))
 
 
 def fit_random_split(offline: DataFrame, seed: int = 42):
@@ -123,7 +129,7 @@ def fit_random_split(offline: DataFrame, seed: int = 42):
 def predict_redemption(spark: SparkSession, root: str) -> DataFrame:
     """Every usable July receipt scored by the model fitted on a random 80% of history."""
     model, _ = fit_random_split(read_offline_log(spark, root))
-    return _predictions(read_scoring_log(spark, root), coefficients(model))
+    return predictions_for(read_scoring_log(spark, root), coefficients(model))
 
 
 def redemption_validation_auc(spark: SparkSession, root: str) -> DataFrame:

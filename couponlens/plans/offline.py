@@ -218,15 +218,21 @@ def distance_values(spark: SparkSession, root: str) -> DataFrame:
                         distance_value("distance").alias("distance"))
 
 
-def unscorable_receipts(spark: SparkSession, root: str) -> DataFrame:
-    """Scoring rows that cannot be scored, with the reason."""
-    log = read_scoring_log(spark, root).select("user_id", "merchant_id", "coupon_id", "date_received")
+def unscorable_rows(scoring: DataFrame) -> DataFrame:
+    """Scoring rows that cannot be scored, with ``reason``: no_coupon, no_receipt_date
+    or bad_receipt_date (first that applies)."""
+    log = scoring.select("user_id", "merchant_id", "coupon_id", "date_received")
     reason = (F.when(F.col("coupon_id").isNull(), F.lit("no_coupon"))
               .when(F.col("date_received").isNull(), F.lit("no_receipt_date"))
               .when(parse_day("date_received").isNull(), F.lit("bad_receipt_date")))
     return log.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
+def unscorable_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Scoring rows that cannot be scored, with the reason."""
+    return unscorable_rows(read_scoring_log(spark, root))
+
+
 def scoring_feature_drift(spark: SparkSession, root: str) -> DataFrame:
     """Share of rows per value of each feature in history and in the July receipts.
 
