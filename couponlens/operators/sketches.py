@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from couponlens.session import checkpoint_root
+
 # log2 of the number of HyperLogLog buckets: relative standard error
 # 1.04 / sqrt(2 ** 14), about 0.8%.
 HLL_LG_K = 14
@@ -68,8 +70,10 @@ def heavy_hitters(items: DataFrame, item_col: str, min_share: float = 0.01,
     """
     summaries = items.select(F.col(item_col).cast("string").alias("item")).mapInPandas(
         _misra_gries(k), "item string, count long, is_total boolean")
-    merged = summaries.groupBy("item", "is_total").agg(F.sum("count").alias("count")).persist()
-    n = merged.where("is_total").agg(F.sum("count")).first()[0] or 0
+    checkpoint_root(items.sparkSession)
+    merged = (summaries.groupBy("item", "is_total").agg(F.sum("count").alias("count"))
+              .checkpoint(eager=True))
+    n = merged.where(F.col("is_total")).agg(F.sum("count")).first()[0] or 0
     threshold = n * min_share - n / (k + 1)
     return (merged.where(~F.col("is_total") & (F.col("count") >= F.lit(threshold)))
             .select(F.col("item").alias(item_col), F.col("count").cast("long").alias("uses_est"),

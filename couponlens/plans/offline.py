@@ -7,10 +7,11 @@ redeemed when the coupon is used 0 to 15 days after it was received.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from couponlens.functions import days_between, month_text, parse_day, ratio
+from couponlens.functions import (days_between, discount_paid_fraction, distance_value,
+                                  month_text, parse_day, ratio)
 from couponlens.functions import REDEMPTION_WINDOW_DAYS
 from couponlens.model import features as feat
 from couponlens.operators import consumption as cons
@@ -202,7 +203,6 @@ def coupon_receipt_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def discount_rate_values(spark: SparkSession, root: str) -> DataFrame:
     """Paid fraction for every distinct discount text of the offline and scoring logs."""
-    from couponlens.functions import discount_paid_fraction
     texts = (read_offline_log(spark, root).select("discount_rate")
              .unionByName(read_scoring_log(spark, root).select("discount_rate"))
              .where(F.col("discount_rate").isNotNull()).distinct())
@@ -211,7 +211,6 @@ def discount_rate_values(spark: SparkSession, root: str) -> DataFrame:
 
 def distance_values(spark: SparkSession, root: str) -> DataFrame:
     """Numeric distance for every distinct distance text (NULL included)."""
-    from couponlens.functions import distance_value
     texts = (read_offline_log(spark, root).select("distance")
              .unionByName(read_scoring_log(spark, root).select("distance")).distinct())
     return texts.select(F.col("distance").alias("distance_text"),
@@ -236,21 +235,25 @@ def unscorable_receipts(spark: SparkSession, root: str) -> DataFrame:
 def scoring_feature_drift(spark: SparkSession, root: str) -> DataFrame:
     """Share of rows per value of each feature in history and in the July receipts.
 
-    Both sides are reduced to ``(feature, value, rows)`` counts before the
-    full outer join, so the join only sees distinct values.
+    Both feature tables are tagged with their side and unpivoted to
+    ``(feature, value)``; one aggregation counts each side per value and a
+    window over the few values of each feature turns counts into shares.
     """
-    def shares(df: DataFrame, name: str) -> DataFrame:
-        long = df.select(F.explode(F.array(*[
+    def long(df: DataFrame, side: str) -> DataFrame:
+        pairs = F.explode(F.array(*[
             F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
-            for f in FEATURES])).alias("fv")).select("fv.*")
-        counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
-        from pyspark.sql import Window
-        total = F.sum("n").over(Window.partitionBy("feature"))
-        return counts.select("feature", "value", (F.col("n") / total).alias(name))
-
-    history = shares(feat.redemption_features(read_offline_log(spark, root)), "history_share")
-    july = shares(feat.scoring_features(read_scoring_log(spark, root)), "scoring_share")
-    return (history.join(july, ["feature", "value"], "full_outer")
-            .select("feature", "value",
-                    F.coalesce("history_share", F.lit(0.0)).alias("history_share"),
-                    F.coalesce("scoring_share", F.lit(0.0)).alias("scoring_share")))
+            for f in FEATURES]))
+        return df.select(F.lit(side).alias("side"), pairs.alias("fv")).select("side", "fv.*")
+
+    both = (long(feat.redemption_features(read_offline_log(spark, root)), "history")
+            .unionByName(long(feat.scoring_features(read_scoring_log(spark, root)), "scoring")))
+    counts = both.groupBy("feature", "value").agg(
+        F.count_if(F.col("side") == "history").alias("h"),
+        F.count_if(F.col("side") == "scoring").alias("s"))
+    per_feature = Window.partitionBy("feature")
+    return counts.select(
+        "feature", "value",
+        F.coalesce(F.try_divide(F.col("h").cast("double"), F.sum("h").over(per_feature)),
+                   F.lit(0.0)).alias("history_share"),
+        F.coalesce(F.try_divide(F.col("s").cast("double"), F.sum("s").over(per_feature)),
+                   F.lit(0.0)).alias("scoring_share"))
