@@ -121,7 +121,7 @@ def saved_model_scoring(spark: SparkSession, root: str, model_path: str | None =
 
 def fit_random_split(offline: DataFrame, seed: int = 42):
     """The original job's model: fit on a seeded random 80%; returns (model, validation)."""
-    split = random_split(feat.redemption_features(offline), seed=seed).persist()
+    split = random_split(feat.redemption_features(offline), seed=seed)
     model = fit_model(split.where(F.col("side") == "train"))
     return model, split.where(F.col("side") == "validation")
 

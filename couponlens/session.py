@@ -2,7 +2,7 @@
 
 Jobs that must write intermediate files (saved models, stream checkpoints,
 hand-off text) write them under the folder the cluster names in
-``spark.checkpoint.dir``.  Only when the session names none, as in a local
+``spark.checkpoint.dir``.  Only when a local session names none, as in a
 test, is a fresh temporary folder created and set.
 """
 
@@ -16,10 +16,17 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a new temporary one if unset."""
+    """The session's checkpoint folder.
+
+    Taken from the context or from ``spark.checkpoint.dir``.  When neither
+    names one, a local session gets a new temporary folder; a cluster
+    session raises, since a machine-local folder is not shared by executors.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="couponlens-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
