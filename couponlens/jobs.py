@@ -113,12 +113,16 @@ def predict_redemption_job(spark: SparkSession, offline_source: str, scoring_sou
 
 
 def ingest_export_job(spark: SparkSession, source: str, output: str) -> None:
-    """Parses a folder of raw export files into ``output/rows``, rejects into ``output/rejects``."""
-    lines = read_export_folder(spark, source).persist()
+    """Parses a folder of raw export files into ``output/rows``, rejects into ``output/rejects``.
+
+    The per-split line offsets are computed once; each output then reads
+    the text again in parallel splits, which costs less than writing a copy
+    of every line.
+    """
+    lines = read_export_folder(spark, source)
     keep = ("file_name", "line_no")
     parse_lines(lines, keep=keep).write.mode("overwrite").parquet(f"{output}/rows")
     reject_lines(lines, keep=keep).write.mode("overwrite").parquet(f"{output}/rejects")
-    lines.unpersist()
 
 
 def data_quality_job(spark: SparkSession, online: str, offline: str, scoring: str,

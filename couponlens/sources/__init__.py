@@ -2,11 +2,13 @@
 
 from couponlens.sources.csv_logs import read_offline_csv, read_scoring_csv
 from couponlens.sources.export_lines import (
-    explode_file_text,
+    number_lines,
     parse_lines,
     read_export_folder,
+    read_export_text,
     read_online_text,
     reject_lines,
+    tag_splits,
 )
 from couponlens.sources.merchant_table import parse_merchant_lines, read_merchant_table
 from couponlens.sources.tables import (
@@ -19,10 +21,11 @@ from couponlens.sources.tables import (
 )
 
 __all__ = [
-    "explode_file_text",
     "parse_lines",
     "parse_merchant_lines",
+    "number_lines",
     "read_export_folder",
+    "read_export_text",
     "read_merchant_table",
     "read_offline_csv",
     "read_offline_log",
@@ -32,6 +35,7 @@ __all__ = [
     "read_scoring_csv",
     "read_scoring_log",
     "read_table",
+    "tag_splits",
     "reject_lines",
     "table_path",
 ]

@@ -22,14 +22,19 @@ the dropped ones with a reason, so every line lands in exactly one of them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from couponlens.functions import NULL_TOKEN
 from couponlens.schemas import ONLINE_FIELDS, ONLINE_HEADER
+from couponlens.session import checkpoint_root
 
 MIN_FIELDS = len(ONLINE_FIELDS)
 
+# Largest per-split offset table broadcast to the line scan (one row, about a
+# hundred bytes, per file split); more splits are joined with a shuffle.
+MAX_BROADCAST_SPLITS = 500_000
+
 
 def strip_carriage_return(line: Column) -> Column:
     """The line without one trailing carriage return."""
@@ -78,23 +83,47 @@ def reject_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
     )
 
 
-def explode_file_text(files: DataFrame, name_col: str = "file_name",
-                      text_col: str = "value") -> DataFrame:
-    """One row per physical line of whole-file text rows.
+def tag_splits(text: DataFrame) -> DataFrame:
+    """Rows of Spark's text source tagged with the file and the start of the split read.
 
-    Line numbers start at 1.  The empty piece after a final line break is
-    not a line.  A file is held as one value, so this suits exports of
-    bounded size (tens of thousands of lines), read many files at a time.
+    Gives ``(_path, _split, line)``; :func:`number_lines` turns it into
+    numbered lines.  Works on batch and streaming text sources alike.
     """
-    pieces = F.split(F.col(text_col), "\n", -1)
-    exploded = files.select(
-        F.col(name_col).alias("file_name"),
-        F.size(pieces).alias("_n"),
-        F.posexplode(pieces).alias("_pos", "line"),
-    )
-    last_and_empty = (F.col("_pos") == F.col("_n") - 1) & (F.col("line") == F.lit(""))
-    return exploded.where(~last_and_empty).select(
-        "file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+    return text.select(F.col("_metadata.file_path").alias("_path"),
+                       F.col("_metadata.file_block_start").alias("_split"),
+                       F.col("value").alias("line"))
+
+
+def number_lines(tagged: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line)`` of split-tagged text rows, line numbers from 1.
+
+    Files are read in splits, in parallel, so no file passes whole through
+    one task.  A task reads its splits in file order, so a row id that
+    increases within the task orders the lines of each split.  One pass
+    counts the lines of every split; a running total over the splits of
+    each file (a window over one file's splits, a few hundred rows at most)
+    gives each split's first line number.  That per-split table is written
+    to the checkpoint folder and joined back to the lines: broadcast when it
+    has at most ``MAX_BROADCAST_SPLITS`` rows, which is checked, and joined
+    with a shuffle beyond that.  Both passes read the same listed files in
+    the same splits, so the row ids agree.  Must not be applied to a
+    streaming DataFrame; use it on each micro-batch.
+    """
+    spark = tagged.sparkSession
+    rows = tagged.withColumn("_row", F.monotonically_increasing_id())
+    splits = rows.groupBy("_path", "_split").agg(F.min("_row").alias("_first"),
+                                                 F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(
+        Window.unboundedPreceding, -1)
+    checkpoint_root(spark)
+    shifts = splits.select(
+        "_path", "_split",
+        (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"),
+    ).checkpoint(eager=True)
+    small = shifts.count() <= MAX_BROADCAST_SPLITS
+    joined = rows.join(F.broadcast(shifts) if small else shifts, ["_path", "_split"])
+    return joined.select(file_name_of(F.col("_path")).alias("file_name"),
+                         (F.col("_row") + F.col("_shift") + 1).alias("line_no"), "line")
 
 
 def file_name_of(path: Column) -> Column:
@@ -108,12 +137,19 @@ def file_name_of(path: Column) -> Column:
     return F.url_decode(F.when(folder != F.lit(""), folder).otherwise(base))
 
 
+def read_export_text(spark: SparkSession, path: str) -> DataFrame:
+    """Split-tagged lines of every export file under ``path``, for :func:`number_lines`.
+
+    Lines break at ``\\n`` only, so a carriage return stays in the line for
+    the parser to judge.
+    """
+    return tag_splits(spark.read.option("lineSep", "\n").option("recursiveFileLookup", True)
+                      .text(path))
+
+
 def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines ``(file_name, line_no, line)`` of every export file under ``path``."""
-    files = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-             .text(path)
-             .select(file_name_of(F.col("_metadata.file_path")).alias("file_name"), "value"))
-    return explode_file_text(files)
+    return number_lines(read_export_text(spark, path))
 
 
 def read_online_text(spark: SparkSession, path: str, header: str = ONLINE_HEADER) -> DataFrame:
@@ -122,4 +158,5 @@ def read_online_text(spark: SparkSession, path: str, header: str = ONLINE_HEADER
     Splittable line-by-line reading for the standalone jobs; fields are text
     and ``null`` becomes NULL.
     """
-    return parse_lines(spark.read.text(path), line_col="value", header=header)
+    return parse_lines(spark.read.option("lineSep", "\n").text(path), line_col="value",
+                       header=header)

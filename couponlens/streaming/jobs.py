@@ -23,7 +23,7 @@ from couponlens.model.fit import score_columns
 from couponlens.operators import consumption as cons
 from couponlens.operators import receipts as rec
 from couponlens.sinks.keyed_table import replace_rows
-from couponlens.sources.export_lines import parse_lines, reject_lines
+from couponlens.sources.export_lines import number_lines, parse_lines, reject_lines
 
 PREDICTION_COLUMNS = ("user_id", "merchant_id", "coupon_id", "date_received", "use_prob",
                       "prediction")
@@ -124,26 +124,28 @@ def windowed_redemptions_stream(online: DataFrame, output: str, checkpoint: str,
     return _start(writer, available_now)
 
 
-def ingest_export_stream(lines: DataFrame, table: str, quarantine: str, checkpoint: str,
+def ingest_export_stream(tagged: DataFrame, table: str, quarantine: str, checkpoint: str,
                          keep: tuple[str, ...] = ("file_name", "line_no"),
                          available_now: bool = True) -> StreamingQuery:
     """Appends parsed export lines to ``table`` and rejected ones to ``quarantine``.
 
-    Each micro-batch writes into its own ``batch_id=<n>`` folder of both
-    outputs in overwrite mode, so a batch replayed after a restart replaces
-    its own earlier output instead of adding to it.
+    ``tagged`` is :func:`couponlens.streaming.export_file_stream`.  Each
+    micro-batch numbers its files' lines, then writes into its own
+    ``batch_id=<n>`` folder of both outputs in overwrite mode, so a batch
+    replayed after a restart replaces its own earlier output instead of
+    adding to it.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        lines = number_lines(batch).persist()
         try:
-            parse_lines(batch, keep=keep).write.mode("overwrite").parquet(
+            parse_lines(lines, keep=keep).write.mode("overwrite").parquet(
                 f"{table}/batch_id={batch_id}")
-            reject_lines(batch, keep=keep).write.mode("overwrite").parquet(
+            reject_lines(lines, keep=keep).write.mode("overwrite").parquet(
                 f"{quarantine}/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            lines.unpersist()
 
-    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = tagged.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _start(writer, available_now)
 
 

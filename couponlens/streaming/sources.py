@@ -8,17 +8,13 @@ trigger, and the checkpoint records which files every micro-batch read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from couponlens.sources.export_lines import explode_file_text, file_name_of
+from couponlens.sources.export_lines import tag_splits
 
 # Files read per micro-batch; bounds a batch's size when a backlog lands.
 MAX_FILES_PER_TRIGGER = 64
 
-# Columns of Spark's whole-file binary source.
-BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-
 
 def log_stream(spark: SparkSession, landing: str, schema: StructType, fmt: str = "parquet",
                max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
@@ -31,14 +27,12 @@ def log_stream(spark: SparkSession, landing: str, schema: StructType, fmt: str =
 
 def export_file_stream(spark: SparkSession, landing: str,
                        max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """``(file_name, line_no, line)`` of raw export files as they land.
+    """Split-tagged lines of raw export files as they land.
 
-    Each file is read whole (as bytes, decoded as UTF-8), so line numbers
-    are exact; export files are of bounded size (tens of thousands of lines).
+    Files are read in splits like any text source, breaking lines at
+    ``\\n`` only; each micro-batch numbers its lines with
+    :func:`couponlens.sources.export_lines.number_lines`.  A file is always
+    read within a single micro-batch.
     """
-    files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-             .option("maxFilesPerTrigger", max_files)
-             .load(landing)
-             .select(file_name_of(F.col("path")).alias("file_name"),
-                     F.decode(F.col("content"), "UTF-8").alias("value")))
-    return explode_file_text(files)
+    return tag_splits(spark.readStream.option("lineSep", "\n")
+                      .option("maxFilesPerTrigger", max_files).text(landing))

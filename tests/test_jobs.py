@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from couponlens import jobs
 from couponlens.operators.consumption import with_positive_ratio
 from couponlens.plans import lines, model, offline
-from couponlens.sources.tables import read_offline_log, read_online_lines, read_scoring_log
+from couponlens.sources.export_lines import read_export_folder
+from couponlens.sources.tables import read_offline_log, read_online_lines, read_scoring_log, table_path
 from conftest import data_dir
 
 ROOT_NAME = "sf0.001"
@@ -98,3 +99,51 @@ def test_predict_redemption_job(spark, scratch):
     assert written.count() == scored
     assert scored + unscorable == read_scoring_log(spark, root).count()
     assert written.where(~F.col("Date_received").rlike("^[0-9]{8}$")).count() == 0
+
+
+@pytest.fixture
+def small_splits(spark):
+    """Text files read in many small splits, so one file spans several tasks."""
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2k")
+    yield
+    spark.conf.set(key, before)
+
+
+def test_export_folder_numbers_lines_across_splits(spark, scratch, small_splits):
+    root = data_dir("odd")
+    source = _export_folder(spark, root, f"{scratch}/export")
+    got = read_export_folder(spark, source)
+    want = read_online_lines(spark, root).select("file_name", "line_no", "line")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_ingest_export_job(spark, scratch, small_splits):
+    root = data_dir("odd")
+    source = _export_folder(spark, root, f"{scratch}/export")
+    jobs.ingest_export_job(spark, source, f"{scratch}/out")
+    rows = spark.read.parquet(f"{scratch}/out/rows")
+    rejects = spark.read.parquet(f"{scratch}/out/rejects")
+    assert (sorted(map(tuple, rows.collect()))
+            == sorted(map(tuple, lines.online_lines_parse(spark, root).collect())))
+    assert (sorted(map(tuple, rejects.collect()))
+            == sorted(map(tuple, lines.online_lines_rejects(spark, root).collect())))
+
+
+def test_data_quality_job_quarantines_bad_rows(spark, scratch):
+    root = data_dir("odd")
+    logs = {name: table_path(root, name) for name in ("online_log", "offline_log", "scoring_log")}
+    report = jobs.data_quality_job(spark, logs["online_log"], logs["offline_log"],
+                                   logs["scoring_log"], scratch)
+    bad = {(r.table_name, r.column_name): r.bad for r in report.collect()}
+    assert sum(bad.values()) > 0
+    for name in logs:
+        kept = spark.read.parquet(f"{scratch}/quarantine/{name}")
+        flagged = kept.select(F.explode("bad_columns").alias("c")).groupBy("c").count().collect()
+        per_column = {r.c: r["count"] for r in flagged}
+        for (table, column), n in bad.items():
+            if table == name:
+                assert per_column.get(column, 0) == n, (table, column)
+        source = spark.read.parquet(logs[name])
+        assert kept.drop("bad_columns").exceptAll(source).count() == 0
