@@ -60,10 +60,12 @@ def parse_day(c: Column | str) -> Column:
 
     Only exactly eight digits that form a real calendar day parse, so
     ``2016013``, ``20160231``, ``2016-05-03``, ``NULL`` and nine-digit junk
-    all give NULL without raising under ANSI mode.
+    all give NULL without raising under ANSI mode.  The digits are cast as
+    ``yyyy-MM-dd``, which needs no date formatter per row.
     """
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{8}\z"), F.try_to_date(c, "yyyyMMdd"))
+    iso = F.concat(c.substr(1, 4), F.lit("-"), c.substr(5, 2), F.lit("-"), c.substr(7, 2))
+    return F.when(c.rlike(r"^[0-9]{8}\z"), iso.try_cast("date"))
 
 
 def month_text(day: Column | str) -> Column:
@@ -104,10 +106,13 @@ def redemption_label(received_on: Column | str, used_on: Column | str,
 
 
 def _number_or_null(text: Column) -> Column:
-    """A decimal number with optional surrounding white space, as a double."""
-    pattern = r"^\s*(" + DECIMAL_PATTERN + r")\s*\z"
-    return F.when(text.rlike(pattern),
-                  F.regexp_extract(text, pattern, 1).try_cast("double"))
+    """A decimal number with optional surrounding white space, as a double.
+
+    The pattern admits only plain decimals; the cast itself ignores the
+    surrounding white space.
+    """
+    pattern = r"^\s*" + DECIMAL_PATTERN + r"\s*\z"
+    return F.when(text.rlike(pattern), text.try_cast("double"))
 
 
 def _finite_or(value: Column, default: float) -> Column:
