@@ -19,7 +19,7 @@ from couponlens.model.fit import coefficient_table, coefficients, fit_model, sco
 from couponlens.model.persist import load_model, save_model
 from couponlens.model.split import keyed_split, random_split
 from couponlens.schemas import FEATURES
-from couponlens.session import scratch_dir
+from couponlens.session import checkpoint_root, scratch_dir
 from couponlens.sources.tables import read_offline_log, read_scoring_log
 
 PREDICTION_COLUMNS = ("user_id", "merchant_id", "coupon_id", "date_received", "use_prob",
@@ -70,8 +70,18 @@ def redemption_model_fit(spark: SparkSession, root: str) -> DataFrame:
     return coefficient_table(spark, model)
 
 
+def _written(split: DataFrame) -> DataFrame:
+    """The split feature table, written once to the checkpoint folder.
+
+    Fitting and validation then read the same rows back instead of parsing
+    the log twice, and a lost executor re-reads the written rows.
+    """
+    checkpoint_root(split.sparkSession)
+    return split.checkpoint(eager=True)
+
+
 def _keyed_validation_scores(spark: SparkSession, root: str) -> DataFrame:
-    split = keyed_split(_features(spark, root))
+    split = _written(keyed_split(_features(spark, root)))
     weights = coefficients(fit_model(split.where(F.col("side") == "train")))
     return score(split.where(F.col("side") == "validation"), weights)
 
@@ -121,7 +131,7 @@ def saved_model_scoring(spark: SparkSession, root: str, model_path: str | None =
 
 def fit_random_split(offline: DataFrame, seed: int = 42):
     """The original job's model: fit on a seeded random 80%; returns (model, validation)."""
-    split = random_split(feat.redemption_features(offline), seed=seed)
+    split = _written(random_split(feat.redemption_features(offline), seed=seed))
     model = fit_model(split.where(F.col("side") == "train"))
     return model, split.where(F.col("side") == "validation")
 
