@@ -38,7 +38,7 @@ COMMON_PIECES = (r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-zÀ-ÖØ-öø-ÿ]+| ?[0-9]+"
 COMMON_TEXT = r"[\t\n\r -~À-ÖØ-öø-ÿ]*"
 
 LONGEST_KEPT_PIECE = 64
-MOST_KEPT_PIECES = 300_000
+MOST_KEPT_PIECES = 1_000_000
 
 
 def default_vocabulary() -> str:
@@ -76,8 +76,8 @@ class Vocabulary:
         self.tokens = [bytes(map(to_byte.__getitem__, name)) for name in names]
         self.ids = [ids[name] for name in names]
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        self.bytes_of = dict(zip(self.ids, self.tokens))
-        self.bytes_of |= {n: text.encode() for text, n in self.special.items()}
+        by_id = dict(zip(self.ids, self.tokens)) | {n: text.encode() for text, n in self.special.items()}
+        self.bytes_of = [by_id.get(n, b"") for n in range(max(by_id) + 1)]
 
 
 class TokenAutomaton:
@@ -212,7 +212,7 @@ class Encoder:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
         if len(self.kept) > MOST_KEPT_PIECES:
             self.kept.clear()
-        if len(self.beside) > 4 * MOST_KEPT_PIECES:
+        if len(self.beside) > MOST_KEPT_PIECES:
             self.beside.clear()
         found: list[bytes] = []
         for part in self.special.split(text) if self.special else [text]:
