@@ -25,7 +25,7 @@ from couponlens.llm.common import in_slices, written
 from couponlens.session import scratch_dir
 
 MEMBER = b"\x1f\x8b\x08"
-SPLIT_BYTES, READ_BYTES = 64 << 20, 1 << 20
+SPLIT_BYTES, READ_BYTES, DECODE_BYTES = 64 << 20, 1 << 20, 16 << 10
 LINE_END = b"\r\n"
 RECORD_ID = "urn:page:"
 
@@ -100,27 +100,27 @@ class Members:
     """Reads an archive forward from any byte and finds the records that start there."""
 
     def __init__(self, file, start: int):
-        self.file, self.at, self.held = file, start, b""
+        self.file, self.at, self.held, self.passed = file, start, b"", 0
         file.seek(start)
 
     def more(self) -> bool:
         """Reads on; false at the end of the file."""
         data = self.file.read(READ_BYTES)
-        self.held += data
+        self.held, self.passed = self.held[self.passed:] + data, 0
         return bool(data)
 
     def skip(self, count: int) -> None:
         """Passes over bytes that are held."""
-        self.held, self.at = self.held[count:], self.at + count
+        self.passed, self.at = self.passed + count, self.at + count
 
     def find(self, end: int) -> bool:
         """Moves to the next place before ``end`` that starts like a member."""
         while self.at < end:
-            place = self.held.find(MEMBER)
+            place = self.held.find(MEMBER, self.passed)
             if place >= 0:
-                self.skip(place)
+                self.skip(place - self.passed)
                 return self.at < end
-            self.skip(max(0, len(self.held) - len(MEMBER) + 1))
+            self.skip(max(0, len(self.held) - self.passed - len(MEMBER) + 1))
             if not self.more():
                 return False
         return False
@@ -129,13 +129,17 @@ class Members:
         """The record that starts here, or None if the bytes here only look like one."""
         unpacker, parts, used, checked = zlib.decompressobj(31), [], 0, False
         while not unpacker.eof:
-            if used == len(self.held) and not self.more():
-                return None
+            start = self.passed + used
+            if start == len(self.held):
+                if not self.more():
+                    return None
+                continue
+            data = self.held[start:start + DECODE_BYTES]
             try:
-                parts.append(unpacker.decompress(self.held[used:used + READ_BYTES]))
+                parts.append(unpacker.decompress(data))
             except zlib.error:
                 return None
-            used = min(len(self.held), used + READ_BYTES)
+            used += len(data)
             if not checked:
                 head = b"".join(parts)[:5]
                 if head != b"WARC/"[:len(head)]:
