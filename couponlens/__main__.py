@@ -1,7 +1,8 @@
 """Command line: ``python -m couponlens <job> [options]``.
 
 Jobs: coupon_usage, merchant_consumption, coupon_period_distribution,
-merchant_positive_ratio, predict_redemption, ingest_export, data_quality.
+merchant_positive_ratio, predict_redemption, fit_model, score_receipts,
+ingest_export, data_quality.
 Run ``python -m couponlens <job> --help`` for a job's arguments.
 """
 
@@ -32,6 +33,18 @@ def _parser() -> argparse.ArgumentParser:
     j.add_argument("output")
     j.add_argument("--format", default="csv", choices=["csv", "parquet"])
     j.add_argument("--seed", type=int, default=42)
+    j = sub.add_parser("fit_model")
+    j.add_argument("offline")
+    j.add_argument("model")
+    j.add_argument("--format", default="csv", choices=["csv", "parquet"])
+    j = sub.add_parser("score_receipts")
+    j.add_argument("model")
+    j.add_argument("scoring")
+    j.add_argument("output")
+    j.add_argument("--format", default="csv", choices=["csv", "parquet"])
+    for name in ("coupon_period_distribution", "merchant_positive_ratio", "score_receipts"):
+        sub.choices[name].add_argument("--many-files", action="store_true",
+                                       help="write in parallel instead of to one file")
     j = sub.add_parser("ingest_export")
     j.add_argument("input")
     j.add_argument("output")
@@ -51,12 +64,19 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "merchant_consumption":
         jobs.merchant_consumption_job(spark, args.input, args.output, args.format)
     elif args.job == "coupon_period_distribution":
-        jobs.coupon_period_distribution_job(spark, args.input, args.output, args.format)
+        jobs.coupon_period_distribution_job(spark, args.input, args.output, args.format,
+                                            not args.many_files)
     elif args.job == "merchant_positive_ratio":
-        jobs.merchant_positive_ratio_job(spark, args.input, args.output, args.format)
+        jobs.merchant_positive_ratio_job(spark, args.input, args.output, args.format,
+                                         not args.many_files)
     elif args.job == "predict_redemption":
         jobs.predict_redemption_job(spark, args.offline, args.scoring, args.output, args.format,
                                     args.seed)
+    elif args.job == "fit_model":
+        jobs.fit_model_job(spark, args.offline, args.model, args.format)
+    elif args.job == "score_receipts":
+        jobs.score_receipts_job(spark, args.model, args.scoring, args.output, args.format,
+                                not args.many_files)
     elif args.job == "ingest_export":
         jobs.ingest_export_job(spark, args.input, args.output)
     elif args.job == "data_quality":

@@ -10,14 +10,19 @@ header, ``null`` for missing) and Parquet tables with ``--format parquet``.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from couponlens.model import evaluate as ev
-from couponlens.model.fit import assemble, coefficients, score
+from couponlens.model.features import redemption_features
+from couponlens.model.fit import assemble, coefficients, fit_model, score
+from couponlens.model.persist import load_model, save_model
+from couponlens.model.split import keyed_split
 from couponlens.operators import consumption as cons
 from couponlens.operators import receipts as rec
-from couponlens.operators.ranking import as_text, sort_by_measure
+from couponlens.operators.ranking import as_text, sort_by_id, sort_by_measure
 from couponlens.plans.model import PREDICTION_COLUMNS, fit_random_split, predictions_for
 from couponlens.plans.offline import unscorable_rows
 from couponlens.plans.quality import bad_rows, table_report
@@ -45,11 +50,21 @@ def _scoring(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     return spark.read.parquet(path) if fmt == "parquet" else read_scoring_csv(spark, path)
 
 
+def _write_and_show(report: DataFrame, write: Callable[[DataFrame], None],
+                    shown: Sequence[str] | None = None) -> None:
+    """Writes a report and prints its first rows, computing it once."""
+    kept = report.persist()
+    try:
+        write(kept)
+        kept.select(*(shown or kept.columns)).show(SHOW, truncate=False)
+    finally:
+        kept.unpersist()
+
+
 def coupon_usage_job(spark: SparkSession, source: str, output: str, fmt: str = "csv") -> DataFrame:
     """Writes ``coupon_id TAB uses``, most used first; refuses an existing output."""
     usage = sort_by_measure(cons.coupon_usage(_online(spark, source, fmt)), "uses", "coupon_id")
-    write_tsv(usage, output)
-    usage.show(SHOW, truncate=False)
+    _write_and_show(usage, lambda rows: write_tsv(rows, output))
     return usage
 
 
@@ -57,9 +72,8 @@ def merchant_consumption_job(spark: SparkSession, source: str, output: str,
                              fmt: str = "csv") -> DataFrame:
     """Writes ``merchant_id TAB negative TAB normal TAB positive`` in text order of id."""
     table = cons.merchant_consumption(_online(spark, source, fmt))
-    ordered = table.orderBy(as_text("merchant_id"))
-    write_tsv(ordered, output)
-    ordered.show(SHOW, truncate=False)
+    ordered = sort_by_id(table, "merchant_id")
+    _write_and_show(ordered, lambda rows: write_tsv(rows, output))
     return ordered
 
 
@@ -68,8 +82,7 @@ def coupon_period_distribution_job(spark: SparkSession, source: str, output: str
     """Writes ``coupon_id early_prob mid_prob late_prob`` in text order of coupon id."""
     redeemed = rec.redeemed_rows(_offline(spark, source, fmt).select("coupon_id", "date"))
     shares = rec.period_shares(rec.period_counts(redeemed)).orderBy("coupon_id")
-    write_report(shares, output, single_file)
-    shares.show(SHOW, truncate=False)
+    _write_and_show(shares, lambda rows: write_report(rows, output, single_file))
     return shares
 
 
@@ -84,9 +97,11 @@ def merchant_positive_ratio_job(spark: SparkSession, source: str, output: str,
         table = read_merchant_table(spark, source)
     else:
         table = cons.merchant_consumption(_online(spark, source, fmt))
-    ranked = sort_by_measure(cons.with_positive_ratio(table), "positive_ratio", "merchant_id")
-    write_report(ranked, output, single_file)
-    ranked.select("merchant_id", "positive_ratio", "positive", "total").show(SHOW, truncate=False)
+    # ids read from text rank like numbers too
+    ranked = cons.with_positive_ratio(table).orderBy(
+        F.desc("positive_ratio"), F.col("merchant_id").try_cast("long"), as_text("merchant_id"))
+    _write_and_show(ranked, lambda rows: write_report(rows, output, single_file),
+                    ["merchant_id", "positive_ratio", "positive", "total"])
     return ranked
 
 
@@ -112,6 +127,21 @@ def predict_redemption_job(spark: SparkSession, offline_source: str, scoring_sou
     return {"auc": exact["auc"], "auc_binned": binned}
 
 
+def fit_model_job(spark: SparkSession, offline_source: str, model_path: str, fmt: str = "csv") -> None:
+    """Fits the model on the keyed training rows of history and saves it for later runs."""
+    split = keyed_split(redemption_features(_offline(spark, offline_source, fmt)))
+    save_model(spark, fit_model(split.where(F.col("side") == "train")), model_path)
+
+
+def score_receipts_job(spark: SparkSession, model_path: str, scoring_source: str, output: str,
+                       fmt: str = "csv", single_file: bool = True) -> None:
+    """Scores receipts with a saved model; writes the prediction file, replacing an older one."""
+    weights = coefficients(load_model(spark, model_path))
+    predictions = predictions_for(_scoring(spark, scoring_source, fmt), weights)
+    write_predictions(predictions.select(*PREDICTION_COLUMNS), output, header=PREDICTION_HEADER,
+                      single_file=single_file)
+
+
 def ingest_export_job(spark: SparkSession, source: str, output: str) -> None:
     """Parses a folder of raw export files into ``output/rows``, rejects into ``output/rejects``.
 

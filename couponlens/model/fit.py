@@ -34,15 +34,13 @@ def fit_model(train: DataFrame, max_iter: int = MAX_ITER, reg: float = REG_PARAM
     """Fits the model on rows carrying ``label`` and the three features.
 
     The assembled training rows are cached for the iterations and released
-    afterwards.  Each iteration is one pass over them, so a training set read
-    into fewer partitions than the cluster has cores is spread out first.
+    afterwards.  Each iteration is one pass over them, so they are spread
+    evenly over the cluster first.
     """
     rows = assemble(train.select(F.col("label").cast("double").alias("label"), *FEATURES)).select(
         "label", "features")
     slots = train.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < slots:
-        rows = rows.repartition(slots)
-    rows = rows.persist()
+    rows = rows.repartition(slots).persist()
     try:
         lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=max_iter,
                                 regParam=reg, elasticNetParam=elastic_net, standardization=True,

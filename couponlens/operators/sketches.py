@@ -6,33 +6,32 @@
   exact list mode, so counts up to a few hundred are exact.
 * Quantiles use ``percentile_approx`` (a mergeable Greenwald-Khanna
   summary); the answer is always a value that occurs in the group.
-* Heavy hitters use the Misra-Gries summary: each task keeps at most ``k``
-  counters over its Arrow batches, summaries are summed per item after the
-  shuffle, and every estimate undercounts by at most ``N / (k + 1)``.
+* Heavy hitters use Spark's ``approx_top_k``: each task keeps a fixed number of
+  counters, and the sketches are merged after the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import ceil
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from couponlens.session import checkpoint_root
-
 # log2 of the number of HyperLogLog buckets: relative standard error
 # 1.04 / sqrt(2 ** 14), about 0.8%.
 HLL_LG_K = 14
 
-# Misra-Gries counters kept per task.
-HEAVY_COUNTERS = 2000
+# Counts of heavy items fall short by less than one in so many rows.
+HEAVY_COUNTERS = 20_000
 
 
 def approx_distinct(c: Column | str, lg_k: int = HLL_LG_K) -> Column:
-    """Estimated number of distinct non-NULL values of ``c`` in a group."""
+    """Estimated number of distinct non-NULL values of ``c`` in a group.
+
+    Hashes are counted, since the sketch itself passes over empty strings.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(c.isNotNull(), F.xxhash64(c)), lg_k))
 
 
 def approx_quantiles(c: Column | str, probs: list[float], accuracy: int = 10000) -> Column:
@@ -41,24 +40,6 @@ def approx_quantiles(c: Column | str, probs: list[float], accuracy: int = 10000)
     return F.percentile_approx(c, probs, accuracy)
 
 
-def _misra_gries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            merged = pd.concat([counters, batch["item"].value_counts()])
-            counters = merged.groupby(level=0).sum()
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"item": counters.index.astype(object), "count": counters.values,
-                            "is_total": False})
-        total = pd.DataFrame({"item": [None], "count": [rows], "is_total": [True]})
-        yield pd.concat([out, total], ignore_index=True)
-    return summarize
-
-
 def heavy_hitters(items: DataFrame, item_col: str, min_share: float = 0.01,
                   k: int = HEAVY_COUNTERS) -> DataFrame:
     """Items holding at least ``min_share`` of all rows, in one pass.
@@ -68,13 +49,14 @@ def heavy_hitters(items: DataFrame, item_col: str, min_share: float = 0.01,
     short by at most ``N / (k + 1)``, so reported items hold at least
     ``min_share - 1 / (k + 1)`` of the rows.
     """
-    summaries = items.select(F.col(item_col).cast("string").alias("item")).mapInPandas(
-        _misra_gries(k), "item string, count long, is_total boolean")
-    checkpoint_root(items.sparkSession)
-    merged = (summaries.groupBy("item", "is_total").agg(F.sum("count").alias("count"))
-              .checkpoint(eager=True))
-    n = merged.where(F.col("is_total")).agg(F.sum("count")).first()[0] or 0
-    threshold = n * min_share - n / (k + 1)
-    return (merged.where(~F.col("is_total") & (F.col("count") >= F.lit(threshold)))
-            .select(F.col("item").alias(item_col), F.col("count").cast("long").alias("uses_est"),
-                    (F.col("count") / F.lit(float(max(n, 1)))).alias("share_est")))
+    at_most = 2 * ceil(1 / min_share)
+    # the sketch overestimates by at most 3.5 / counters of all rows
+    top = F.expr(f"approx_top_k(_item, {at_most}, {max(at_most, 4 * (k + 1))})")
+    slack = F.col("n") / (k + 1)
+    return (items.select(F.col(item_col).cast("string").alias("_item"))
+            .agg(F.count(F.lit(1)).alias("n"), top.alias("top"))
+            .select("n", F.explode("top").alias("t"))
+            .where(F.col("t.count") >= F.col("n") * min_share)
+            .select(F.col("t.item").alias(item_col),
+                    F.ceil(F.col("t.count") - slack).cast("long").alias("uses_est"), "n")
+            .select(item_col, "uses_est", (F.col("uses_est") / F.col("n")).alias("share_est")))

@@ -138,7 +138,8 @@ def fit_random_split(offline: DataFrame, seed: int = 42):
 
 def predict_redemption(spark: SparkSession, root: str) -> DataFrame:
     """Every usable July receipt scored by the model fitted on a random 80% of history."""
-    model, _ = fit_random_split(read_offline_log(spark, root))
+    split = random_split(feat.redemption_features(read_offline_log(spark, root)), seed=42)
+    model = fit_model(split.where(F.col("side") == "train"))
     return predictions_for(read_scoring_log(spark, root), coefficients(model))
 
 

@@ -12,8 +12,7 @@ values that break the column's rule, and the number of repeated rows
 * ids and action: never bad.
 
 Missing is SQL NULL, and in the online log also the text ``null``.  Each log
-costs one scan for all column counts plus one aggregation for the distinct
-rows, whose partial aggregation collapses repeats before the shuffle.
+costs one scan for all column counts and one for the distinct rows.
 """
 
 from __future__ import annotations
@@ -75,21 +74,20 @@ def _missing(df: DataFrame, name: str, online: bool) -> Column:
 def table_report(df: DataFrame, table_name: str, online: bool) -> DataFrame:
     """Long-form ``(table_name, column_name, rows, missing, bad, repeated_rows)``.
 
-    The rows are first grouped by all columns (one shuffle, repeats combined
-    in each task before it); every count is then a weighted sum over the
-    distinct rows.
+    One scan counts everything but repeated rows without moving a row; for
+    those only a 128-bit digest of each row is shuffled.
     """
     cols = df.columns
-    distinct_rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    weight = F.col("_n")
-    counts = distinct_rows.agg(
-        F.sum(weight).alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        *[F.sum(F.when(_missing(df, c, online), weight).otherwise(0)).alias(f"m_{i}")
-          for i, c in enumerate(cols)],
-        *[F.sum(F.when(_bad(c, online), weight).otherwise(0)).alias(f"b_{i}")
-          for i, c in enumerate(cols)],
-    )
+    counts = df.agg(
+        F.count(F.lit(1)).alias("rows"), F.lit(0).cast("long").alias("distinct_rows"),
+        *[F.count_if(_missing(df, c, online)).alias(f"m_{i}") for i, c in enumerate(cols)],
+        *[F.count_if(_bad(c, online)).alias(f"b_{i}") for i, c in enumerate(cols)])
+    # a hash passes over NULL, so which values are NULL is hashed with them
+    values = [x for c in cols for x in (F.col(c).isNull(), F.col(c))]
+    digests = df.select(F.xxhash64(F.lit(1), *values).alias("a"), F.xxhash64(F.lit(2), *values).alias("b")).distinct()
+    distinct = digests.agg(F.count(F.lit(1)).alias("distinct_rows"))
+    both = counts.unionByName(distinct, allowMissingColumns=True)
+    counts = both.agg(*[F.sum(c).alias(c) for c in counts.columns])
     per_column = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"m_{i}").cast("long").alias("missing"),
                  F.col(f"b_{i}").cast("long").alias("bad")) for i, c in enumerate(cols)]))
@@ -112,11 +110,3 @@ def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return (table_report(read_online_log(spark, root), "online_log", online=True)
             .unionByName(table_report(read_offline_log(spark, root), "offline_log", online=False))
             .unionByName(table_report(read_scoring_log(spark, root), "scoring_log", online=False)))
-
-
-def write_quarantine(spark: SparkSession, root: str, path: str) -> None:
-    """Writes each log's rows with a bad value to ``path/<log>`` as Parquet."""
-    for name, reader, online in (("online_log", read_online_log, True),
-                                 ("offline_log", read_offline_log, False),
-                                 ("scoring_log", read_scoring_log, False)):
-        bad_rows(reader(spark, root), online).write.mode("overwrite").parquet(f"{path}/{name}")

@@ -1,7 +1,8 @@
 """Writers of job outputs and the keyed tables that batches and streams update."""
 
-from couponlens.sinks.keyed_table import add_counts, read_table, replace_rows
+from couponlens.sinks.changes import read_latest
+from couponlens.sinks.keyed_table import add_counts, read_table
 from couponlens.sinks.text import write_predictions, write_report, write_tsv
 
-__all__ = ["add_counts", "read_table", "replace_rows", "write_predictions", "write_report",
+__all__ = ["add_counts", "read_latest", "read_table", "write_predictions", "write_report",
            "write_tsv"]

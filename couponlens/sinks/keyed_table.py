@@ -10,13 +10,11 @@ writes the next version; only then is the commit row appended to the log.
 A reader sees the newest version named in the log, so a merge that dies
 half-way leaves no trace that counts, and its retry simply writes that
 version again.  A batch id already in the log is skipped, which makes a
-repeated merge (a rerun, or a stream replaying its last micro-batch after a
-restart) a no-op.
+repeated merge a no-op.
 
-Two merges exist: :func:`add_counts` adds count columns by key (a new key is
-inserted), :func:`replace_rows` replaces whole rows by key.  Both are one
-shuffle of snapshot plus batch; nothing passes through the driver except
-the version number and the list of committed batch ids of this table.
+:func:`add_counts` adds count columns by key; a new key is inserted.  It is
+one shuffle of snapshot plus batch; nothing passes through the driver except
+the version number.
 """
 
 from __future__ import annotations
@@ -93,19 +91,3 @@ def add_counts(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[
     summed = merged.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in counts])
     _commit(spark, path, summed, batch_id)
     return True
-
-
-def replace_rows(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
-                 batch_id: str) -> bool:
-    """Replaces the table's rows whose keys occur in the batch, inserting new keys.
-
-    Returns False, changing nothing, when ``batch_id`` was merged before.
-    """
-    if is_merged(spark, path, batch_id):
-        return False
-    rows = batch
-    if current_version(spark, path) > 0:
-        kept = read_table(spark, path).join(batch.select(*keys), list(keys), "left_anti")
-        rows = kept.select(*batch.columns).unionByName(batch)
-    _commit(spark, path, rows, batch_id)
-    return True

@@ -22,10 +22,7 @@ def _read_csv(spark: SparkSession, path: str, fields: tuple[str, ...]) -> DataFr
         source = by_lower.get(SOURCE_NAMES[name].lower(), by_lower.get(name))
         if source is None:
             raise ValueError(f"column {SOURCE_NAMES[name]} is missing from {path}")
-        value = F.col(f"`{source}`")
-        if name in ("user_id", "merchant_id"):
-            value = value.try_cast("long")
-        cols.append(value.alias(name))
+        cols.append(F.col(f"`{source}`").alias(name))
     return raw.select(*cols)
 
 

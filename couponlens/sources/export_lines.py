@@ -31,10 +31,6 @@ from couponlens.session import checkpoint_root
 
 MIN_FIELDS = len(ONLINE_FIELDS)
 
-# Largest per-split offset table broadcast to the line scan (one row, about a
-# hundred bytes, per file split); more splits are joined with a shuffle.
-MAX_BROADCAST_SPLITS = 500_000
-
 
 def strip_carriage_return(line: Column) -> Column:
     """The line without one trailing carriage return."""
@@ -43,7 +39,7 @@ def strip_carriage_return(line: Column) -> Column:
 
 def field_count(line: Column) -> Column:
     """Number of comma-separated fields once trailing empty fields are removed."""
-    return F.size(F.split(F.regexp_replace(line, r",+\z", ""), ","))
+    return F.size(F.split(F.rtrim(line, F.lit(",")), ","))
 
 
 def _reason(line: Column, header: str) -> Column:
@@ -103,9 +99,7 @@ def number_lines(tagged: DataFrame) -> DataFrame:
     counts the lines of every split; a running total over the splits of
     each file (a window over one file's splits, a few hundred rows at most)
     gives each split's first line number.  That per-split table is written
-    to the checkpoint folder and joined back to the lines: broadcast when it
-    has at most ``MAX_BROADCAST_SPLITS`` rows, which is checked, and joined
-    with a shuffle beyond that.  Both passes read the same listed files in
+    to the checkpoint folder and joined back to the lines.  Both passes read the same listed files in
     the same splits, so the row ids agree.  Must not be applied to a
     streaming DataFrame; use it on each micro-batch.
     """
@@ -120,8 +114,7 @@ def number_lines(tagged: DataFrame) -> DataFrame:
         "_path", "_split",
         (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"),
     ).checkpoint(eager=True)
-    small = shifts.count() <= MAX_BROADCAST_SPLITS
-    joined = rows.join(F.broadcast(shifts) if small else shifts, ["_path", "_split"])
+    joined = rows.join(shifts, ["_path", "_split"])
     return joined.select(file_name_of(F.col("_path")).alias("file_name"),
                          (F.col("_row") + F.col("_shift") + 1).alias("line_no"), "line")
 

@@ -3,16 +3,13 @@
 Running counts use Spark's stateful streaming aggregation: the per-key
 counts live in the checkpoint's state store, and each micro-batch emits
 only the keys it changed (``update`` mode).  Those rows replace the keys'
-rows in a keyed result table (:mod:`couponlens.sinks.keyed_table`) under the
-micro-batch id, so a batch replayed after a restart is recognised and
-skipped.  Every job returns its ``StreamingQuery``; ``available_now`` runs
+rows in a result (:mod:`couponlens.sinks.changes`) that holds each micro-batch's
+rows apart, so a batch replayed after a restart replaces its own output.  Every job returns its ``StreamingQuery``; ``available_now`` runs
 what has landed and stops, otherwise the job keeps polling.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +19,7 @@ from couponlens.model.features import scoring_features
 from couponlens.model.fit import score_columns
 from couponlens.operators import consumption as cons
 from couponlens.operators import receipts as rec
-from couponlens.sinks.keyed_table import replace_rows
+from couponlens.sinks.changes import claim, write_batch
 from couponlens.sources.export_lines import number_lines, parse_lines, reject_lines
 
 PREDICTION_COLUMNS = ("user_id", "merchant_id", "coupon_id", "date_received", "use_prob",
@@ -35,13 +32,15 @@ def _start(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def keyed_state_to_table(counts: DataFrame, keys: Sequence[str], table: str, checkpoint: str,
+def keyed_state_to_table(counts: DataFrame, table: str, checkpoint: str,
                          available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Runs a streaming aggregation, keeping ``table`` equal to its current result."""
-    spark = counts.sparkSession
+    """Runs a streaming aggregation, adding the rows that each micro-batch changed to ``table``.
 
+    :func:`couponlens.sinks.changes.read_latest` gives the current result.
+    """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        replace_rows(spark, table, batch, keys, f"stream-{batch_id}")
+        claim(batch.sparkSession, table)
+        write_batch(batch, table, batch_id)
 
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(merge))
@@ -53,14 +52,14 @@ def keyed_state_to_table(counts: DataFrame, keys: Sequence[str], table: str, che
 def coupon_usage_stream(online: DataFrame, table: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Keeps ``(coupon_id, uses)`` of the arriving online rows in ``table``."""
-    return keyed_state_to_table(cons.coupon_usage(online), ["coupon_id"], table, checkpoint,
+    return keyed_state_to_table(cons.coupon_usage(online), table, checkpoint,
                                 available_now, "coupon_usage")
 
 
 def merchant_consumption_stream(online: DataFrame, table: str, checkpoint: str,
                                 available_now: bool = True) -> StreamingQuery:
     """Keeps per-merchant negative, normal and positive counts in ``table``."""
-    return keyed_state_to_table(cons.merchant_consumption(online), ["merchant_id"], table,
+    return keyed_state_to_table(cons.merchant_consumption(online), table,
                                 checkpoint, available_now, "merchant_consumption")
 
 
@@ -68,7 +67,7 @@ def coupon_period_counts_stream(offline: DataFrame, table: str, checkpoint: str,
                                 available_now: bool = True) -> StreamingQuery:
     """Keeps early, mid, late and total redemptions per coupon in ``table``."""
     redeemed = rec.redeemed_rows(offline.select("coupon_id", "date"))
-    return keyed_state_to_table(rec.period_counts(redeemed), ["coupon_id"], table, checkpoint,
+    return keyed_state_to_table(rec.period_counts(redeemed), table, checkpoint,
                                 available_now, "coupon_period_counts")
 
 
@@ -88,7 +87,7 @@ def daily_redemptions_stream(online: DataFrame, table: str, checkpoint: str,
     """
     per_coupon = (_used_day_rows(online.select("coupon_id", "date"))
                   .groupBy("used_on", "coupon_id").agg(F.count(F.lit(1)).alias("redemptions")))
-    return keyed_state_to_table(per_coupon, ["used_on", "coupon_id"], table, checkpoint,
+    return keyed_state_to_table(per_coupon, table, checkpoint,
                                 available_now, "daily_redemptions")
 
 
@@ -133,15 +132,16 @@ def ingest_export_stream(tagged: DataFrame, table: str, quarantine: str, checkpo
     micro-batch numbers its files' lines, then writes into its own
     ``batch_id=<n>`` folder of both outputs in overwrite mode, so a batch
     replayed after a restart replaces its own earlier output instead of
-    adding to it.
+    adding to it.  Both folders belong to the checkpoint: a new one needs
+    new folders and is refused on used ones.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
+        claim(batch.sparkSession, table)
+        claim(batch.sparkSession, quarantine)
         lines = number_lines(batch).persist()
         try:
-            parse_lines(lines, keep=keep).write.mode("overwrite").parquet(
-                f"{table}/batch_id={batch_id}")
-            reject_lines(lines, keep=keep).write.mode("overwrite").parquet(
-                f"{quarantine}/batch_id={batch_id}")
+            write_batch(parse_lines(lines, keep=keep), table, batch_id)
+            write_batch(reject_lines(lines, keep=keep), quarantine, batch_id)
         finally:
             lines.unpersist()
 

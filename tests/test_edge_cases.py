@@ -87,7 +87,7 @@ def test_period_shares(offline):
 
 
 def test_training_features(offline):
-    got = {r.user_id: (r.label, r.discount_rate, r.distance, r.receive_weekday)
+    got = {int(r.user_id): (r.label, r.discount_rate, r.distance, r.receive_weekday)
            for r in redemption_features(offline).collect()}
     assert got == {
         1: (1, 0.75, 0.0, 1),
