@@ -3,6 +3,9 @@
 Jobs: coupon_usage, merchant_consumption, coupon_period_distribution,
 merchant_positive_ratio, predict_redemption, fit_model, score_receipts,
 ingest_export, data_quality.
+Streams: coupon_usage_stream, merchant_consumption_stream,
+coupon_period_counts_stream, daily_redemptions_stream,
+windowed_redemptions_stream, scoring_stream, ingest_export_stream.
 Run ``python -m couponlens <job> --help`` for a job's arguments.
 """
 
@@ -12,7 +15,19 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from couponlens import jobs
+from couponlens import jobs, streaming
+from couponlens.model.fit import coefficients
+from couponlens.model.persist import load_model
+from couponlens.schemas import OFFLINE_SCHEMA, ONLINE_SCHEMA, SCORING_SCHEMA
+
+#: Streams that read one log, with the columns of that log.
+LOG_STREAMS = {
+    "coupon_usage_stream": (streaming.coupon_usage_stream, ONLINE_SCHEMA),
+    "merchant_consumption_stream": (streaming.merchant_consumption_stream, ONLINE_SCHEMA),
+    "coupon_period_counts_stream": (streaming.coupon_period_counts_stream, OFFLINE_SCHEMA),
+    "daily_redemptions_stream": (streaming.daily_redemptions_stream, ONLINE_SCHEMA),
+    "windowed_redemptions_stream": (streaming.windowed_redemptions_stream, ONLINE_SCHEMA),
+}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -53,9 +68,39 @@ def _parser() -> argparse.ArgumentParser:
     j.add_argument("offline")
     j.add_argument("scoring")
     j.add_argument("output")
+    for name in (*LOG_STREAMS, "scoring_stream", "ingest_export_stream"):
+        j = sub.add_parser(name)
+        if name == "scoring_stream":
+            j.add_argument("model")
+        j.add_argument("landing", help="folder or glob in which files land")
+        j.add_argument("output")
+        if name == "ingest_export_stream":
+            j.add_argument("quarantine")
+        else:
+            j.add_argument("--format", default="csv", choices=["csv", "parquet"])
+        j.add_argument("checkpoint")
+        j.add_argument("--keep-running", action="store_true",
+                       help="wait for more files instead of stopping after those that have landed")
     return p
 
 
+def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Starts the stream that the arguments name and waits until it ends."""
+    once = not args.keep_running
+    if args.job == "ingest_export_stream":
+        query = streaming.ingest_export_stream(streaming.export_file_stream(spark, args.landing), args.output,
+                                               args.quarantine, args.checkpoint, available_now=once)
+    elif args.job == "scoring_stream":
+        receipts = streaming.log_stream(spark, args.landing, SCORING_SCHEMA, args.format)
+        query = streaming.scoring_stream(receipts, coefficients(load_model(spark, args.model)), args.output,
+                                         args.checkpoint, available_now=once)
+    else:
+        start, schema = LOG_STREAMS[args.job]
+        query = start(streaming.log_stream(spark, args.landing, schema, args.format), args.output,
+                      args.checkpoint, available_now=once)
+    query.awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"couponlens-{args.job}").getOrCreate()
@@ -81,6 +126,8 @@ def main(argv: list[str] | None = None) -> None:
         jobs.ingest_export_job(spark, args.input, args.output)
     elif args.job == "data_quality":
         jobs.data_quality_job(spark, args.online, args.offline, args.scoring, args.output)
+    else:
+        _run_stream(spark, args)
 
 
 if __name__ == "__main__":

@@ -81,8 +81,9 @@ def coupon_period_distribution_job(spark: SparkSession, source: str, output: str
                                    fmt: str = "csv", single_file: bool = True) -> DataFrame:
     """Writes ``coupon_id early_prob mid_prob late_prob`` in text order of coupon id."""
     redeemed = rec.redeemed_rows(_offline(spark, source, fmt).select("coupon_id", "date"))
-    shares = rec.period_shares(rec.period_counts(redeemed)).orderBy("coupon_id")
-    _write_and_show(shares, lambda rows: write_report(rows, output, single_file))
+    order = [F.col("coupon_id")]
+    shares = rec.period_shares(rec.period_counts(redeemed)).orderBy(*order)
+    _write_and_show(shares, lambda rows: write_report(rows, output, order, single_file))
     return shares
 
 
@@ -98,9 +99,9 @@ def merchant_positive_ratio_job(spark: SparkSession, source: str, output: str,
     else:
         table = cons.merchant_consumption(_online(spark, source, fmt))
     # ids read from text rank like numbers too
-    ranked = cons.with_positive_ratio(table).orderBy(
-        F.desc("positive_ratio"), F.col("merchant_id").try_cast("long"), as_text("merchant_id"))
-    _write_and_show(ranked, lambda rows: write_report(rows, output, single_file),
+    order = [F.desc("positive_ratio"), F.col("merchant_id").try_cast("long"), as_text("merchant_id")]
+    ranked = cons.with_positive_ratio(table).orderBy(*order)
+    _write_and_show(ranked, lambda rows: write_report(rows, output, order, single_file),
                     ["merchant_id", "positive_ratio", "positive", "total"])
     return ranked
 

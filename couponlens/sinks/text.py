@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from couponlens.functions import NULL_TOKEN
@@ -32,16 +32,14 @@ def write_tsv(df: DataFrame, path: str) -> None:
     _as_text(df, "\t").write.mode("errorifexists").text(path)
 
 
-def write_report(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Space-separated lines without header, replacing ``path``.
+def write_report(df: DataFrame, path: str, order: Sequence[Column], single_file: bool = True) -> None:
+    """Space-separated lines without header in the given order, replacing ``path``.
 
-    With ``single_file`` the sorted rows are merged in order into one file
-    (``coalesce(1)`` keeps the order of a sorted input).
+    One file is sorted by its writer, so its order does not depend on how the
+    rows reach it; several files are in order from part to part.
     """
-    out = _as_text(df, " ")
-    if single_file:
-        out = out.coalesce(1)
-    out.write.mode("overwrite").text(path)
+    ordered = df.repartition(1).sortWithinPartitions(*order) if single_file else df.orderBy(*order)
+    _as_text(ordered, " ").write.mode("overwrite").text(path)
 
 
 def write_predictions(df: DataFrame, path: str, header: Sequence[str] | None = None,

@@ -8,7 +8,7 @@ trigger, and the checkpoint records which files every micro-batch read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from couponlens.sources.export_lines import tag_splits
 
@@ -18,11 +18,16 @@ MAX_FILES_PER_TRIGGER = 64
 
 def log_stream(spark: SparkSession, landing: str, schema: StructType, fmt: str = "parquet",
                max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """Rows of the log files landing under ``landing`` (a folder or glob)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    """Rows of the log files landing under ``landing`` (a folder or glob).
+
+    CSV files have a header and their columns in the schema's order; all are
+    read as text, so an id that is no number stays.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files)
     if fmt == "csv":
-        return reader.option("header", True).option("nullValue", "null").csv(landing)
-    return reader.format(fmt).load(landing)
+        text = StructType([StructField(name, StringType()) for name in schema.names])
+        return reader.schema(text).option("header", True).option("nullValue", "null").csv(landing)
+    return reader.schema(schema).format(fmt).load(landing)
 
 
 def export_file_stream(spark: SparkSession, landing: str,

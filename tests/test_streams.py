@@ -1,14 +1,16 @@
-"""Running counts survive a stop between writing and committing, and refuse another checkpoint."""
+"""Running counts survive a stop and refuse another checkpoint; daily windows drop late rows."""
 
 from __future__ import annotations
 
 import os
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from couponlens import streaming as st
+from couponlens.__main__ import main
 from couponlens.schemas import ONLINE_SCHEMA
 from couponlens.sinks.changes import read_latest
 
@@ -43,3 +45,28 @@ def test_a_new_checkpoint_needs_a_new_table(spark, scratch):
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
         _run(spark, scratch, "new-checkpoint")
     assert _run(spark, scratch) == before
+
+
+def test_windows_count_rows_within_the_lateness_and_drop_later_ones(spark, scratch):
+    # each file lands after the one before it was processed; 10 January closes all days up to the 6th
+    for name, days in (("a", ["0101", "0101", "0108", "0110"]), ("b", ["0101", "0102", "0108"]), ("c", ["0120"])):
+        rows = [(n, 1, 2, "c1", "0.9", "20160101", f"2016{day}") for n, day in enumerate(days)]
+        spark.createDataFrame(rows, ONLINE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/landing/{name}")
+        stream = st.log_stream(spark, f"{scratch}/landing/*", ONLINE_SCHEMA)
+        st.windowed_redemptions_stream(stream, f"{scratch}/out", f"{scratch}/checkpoint",
+                                       lateness="3 days").awaitTermination()
+    found = {r.used_on: r.redemptions for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert found == {date(2016, 1, 1): 2, date(2016, 1, 8): 2, date(2016, 1, 10): 1}
+
+
+def test_streams_run_from_the_command_line(spark, scratch):
+    # ids that are no numbers stay; the rows are made up for the test
+    rows = [("u7", "m1", "2", "c1", "0.9", "20160101", "20160102"), ("u8", "m1", "2", "c1", "0.9", "20160101", None)]
+    (spark.createDataFrame(rows, ", ".join(f"{name} string" for name in ONLINE_SCHEMA.names)).coalesce(1)
+     .write.option("header", True).option("nullValue", "null").csv(f"{scratch}/landing"))
+    main(["merchant_consumption_stream", f"{scratch}/landing", f"{scratch}/table", f"{scratch}/checkpoint"])
+    found = read_latest(spark, f"{scratch}/table", ["merchant_id"]).first()
+    assert (found.merchant_id, found.negative, found.normal, found.positive) == ("m1", 1, 0, 1)
+    (spark.createDataFrame([(",".join(rows[0]),)], "value string").coalesce(1).write.text(f"{scratch}/exports"))
+    main(["ingest_export_stream", f"{scratch}/exports", f"{scratch}/rows", f"{scratch}/rejects", f"{scratch}/progress"])
+    assert spark.read.parquet(f"{scratch}/rows").count() == 1
