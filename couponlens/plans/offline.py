@@ -257,3 +257,22 @@ def scoring_feature_drift(spark: SparkSession, root: str) -> DataFrame:
                    F.lit(0.0)).alias("history_share"),
         F.coalesce(F.try_divide(F.col("s").cast("double"), F.sum("s").over(per_feature)),
                    F.lit(0.0)).alias("scoring_share"))
+
+
+def coupon_customer_return(spark: SparkSession, root: str) -> DataFrame:
+    """Per shop, how many customers came back on a later day, by whether a coupon won them.
+
+    A coupon won the customer when one was used on their first day at the shop.
+    """
+    day = parse_day("date")
+    customers = (read_offline_log(spark, root).where(day.isNotNull()).groupBy("merchant_id", "user_id")
+                 .agg(F.min(day).alias("first"), F.max(day).alias("last"),
+                      F.min(F.when(F.col("coupon_id").isNotNull(), day)).alias("first_coupon")))
+    won, returned = F.col("first_coupon").eqNullSafe(F.col("first")), F.col("last") > F.col("first")
+    counts = customers.groupBy("merchant_id").agg(
+        F.count_if(won).alias("coupon_customers"), F.count_if(won & returned).alias("coupon_returned"),
+        F.count_if(~won).alias("plain_customers"), F.count_if(~won & returned).alias("plain_returned"))
+    return counts.select(
+        "merchant_id", "coupon_customers", "coupon_returned",
+        ratio("coupon_returned", "coupon_customers").alias("coupon_return_rate"),
+        "plain_customers", "plain_returned", ratio("plain_returned", "plain_customers").alias("plain_return_rate"))

@@ -16,11 +16,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from couponlens.functions import NULL_TOKEN
 
+#: Quotes are doubled and white space stays, so that any id comes back as it was.
+CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def _as_text(df: DataFrame, sep: str) -> DataFrame:
     fields = [F.coalesce(F.col(c).cast("string"), F.lit(NULL_TOKEN)) for c in df.columns]
@@ -55,4 +58,11 @@ def write_predictions(df: DataFrame, path: str, header: Sequence[str] | None = N
         out = out.toDF(*header)
     if single_file:
         out = out.repartition(1)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("overwrite").options(**CSV_FORMAT).csv(path)
+
+
+def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a prediction file; all columns are text but for ``use_prob``."""
+    # a null marker that no id has, so that a quoted empty id is not taken for a missing one
+    records = spark.read.options(**CSV_FORMAT, multiLine=True, nullValue="\0").csv(path)
+    return records.withColumns({c: F.col(c).cast("double") for c in records.columns if c == "use_prob"})
