@@ -5,7 +5,8 @@ merchant_positive_ratio, predict_redemption, fit_model, score_receipts,
 ingest_export, data_quality.
 Streams: coupon_usage_stream, merchant_consumption_stream,
 coupon_period_counts_stream, daily_redemptions_stream,
-windowed_redemptions_stream, scoring_stream, ingest_export_stream.
+windowed_redemptions_stream, scoring_stream, landed_receipts_stream,
+ingest_export_stream.
 Run ``python -m couponlens <job> --help`` for a job's arguments.
 """
 
@@ -18,7 +19,7 @@ from pyspark.sql import SparkSession
 from couponlens import jobs, streaming
 from couponlens.model.fit import coefficients
 from couponlens.model.persist import load_model
-from couponlens.schemas import OFFLINE_SCHEMA, ONLINE_SCHEMA, SCORING_SCHEMA
+from couponlens.schemas import LANDINGS_SCHEMA, OFFLINE_SCHEMA, ONLINE_SCHEMA, SCORING_SCHEMA
 
 #: Streams that read one log, with the columns of that log.
 LOG_STREAMS = {
@@ -68,15 +69,15 @@ def _parser() -> argparse.ArgumentParser:
     j.add_argument("offline")
     j.add_argument("scoring")
     j.add_argument("output")
-    for name in (*LOG_STREAMS, "scoring_stream", "ingest_export_stream"):
+    for name in (*LOG_STREAMS, "scoring_stream", "landed_receipts_stream", "ingest_export_stream"):
         j = sub.add_parser(name)
-        if name == "scoring_stream":
+        if name in ("scoring_stream", "landed_receipts_stream"):
             j.add_argument("model")
         j.add_argument("landing", help="folder or glob in which files land")
         j.add_argument("output")
-        if name == "ingest_export_stream":
+        if name in ("landed_receipts_stream", "ingest_export_stream"):
             j.add_argument("quarantine")
-        else:
+        if name != "ingest_export_stream":
             j.add_argument("--format", default="csv", choices=["csv", "parquet"])
         j.add_argument("checkpoint")
         j.add_argument("--keep-running", action="store_true",
@@ -94,6 +95,10 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
         receipts = streaming.log_stream(spark, args.landing, SCORING_SCHEMA, args.format)
         query = streaming.scoring_stream(receipts, coefficients(load_model(spark, args.model)), args.output,
                                          args.checkpoint, available_now=once)
+    elif args.job == "landed_receipts_stream":
+        receipts = streaming.log_stream(spark, args.landing, LANDINGS_SCHEMA, args.format)
+        query = streaming.landed_receipts_stream(receipts, coefficients(load_model(spark, args.model)), args.output,
+                                                 args.quarantine, args.checkpoint, available_now=once)
     else:
         start, schema = LOG_STREAMS[args.job]
         query = start(streaming.log_stream(spark, args.landing, schema, args.format), args.output,

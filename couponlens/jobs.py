@@ -24,7 +24,6 @@ from couponlens.operators import consumption as cons
 from couponlens.operators import receipts as rec
 from couponlens.operators.ranking import as_text, sort_by_id, sort_by_measure
 from couponlens.plans.model import PREDICTION_COLUMNS, fit_random_split, predictions_for
-from couponlens.plans.offline import unscorable_rows
 from couponlens.plans.quality import bad_rows, table_report
 from couponlens.sinks.text import write_predictions, write_report, write_tsv
 from couponlens.sources.csv_logs import read_offline_csv, read_scoring_csv
@@ -124,7 +123,7 @@ def predict_redemption_job(spark: SparkSession, offline_source: str, scoring_sou
     scoring = _scoring(spark, scoring_source, fmt)
     write_predictions(predictions_for(scoring, weights).select(*PREDICTION_COLUMNS),
                       f"{output}/predictions", header=PREDICTION_HEADER)
-    unscorable_rows(scoring).write.mode("overwrite").parquet(f"{output}/unscorable")
+    rec.unscorable_rows(scoring).write.mode("overwrite").parquet(f"{output}/unscorable")
     return {"auc": exact["auc"], "auc_binned": binned}
 
 

@@ -49,6 +49,24 @@ def exact_auc(scored: DataFrame, score: str = "use_prob", label: str = "label")
     return _auc_from_counts(_score_counts(scored, score, label))
 
 
+def exact_auc_by(scored: DataFrame, key: str, score: str = "use_prob", label: str = "label") -> DataFrame:
+    """``key, auc``: the exact AUC of the rows of each key; NULL where a class is empty.
+
+    One running total over all keys serves every key: the negatives of earlier
+    keys are taken off again.  Pairs are counted in whole numbers.
+    """
+    counts = scored.groupBy(key, F.col(score).alias("score")).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
+    ordered = running_total_before(counts.withColumn("_at", F.struct(key, "score")), "_at", "neg", "neg_below")
+    positives = F.col("pos").cast("decimal(19,0)")
+    totals = ordered.groupBy(key).agg(
+        F.sum((positives * (2 * F.col("neg_below") + F.col("neg"))).cast("decimal(38,0)")).alias("_twice"),
+        F.min("neg_below").alias("_earlier"), F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
+    wins = F.col("_twice") - (2 * F.col("_earlier")).cast("decimal(19,0)") * F.col("_p").cast("decimal(18,0)")
+    pairs = F.col("_p").cast("double") * F.col("_n")
+    return totals.select(key, F.when(pairs > 0, wins.cast("double") / 2 / pairs).alias("auc"))
+
+
 def binned_auc(scored: DataFrame, score: str = "use_prob", label: str = "label",
                max_bins: int = MAX_BINS) -> DataFrame:
     """One row ``(auc, bins)`` from at most ``max_bins`` equal-frequency bins."""

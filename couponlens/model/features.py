@@ -12,6 +12,8 @@ features.  The three features, in vector order:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,15 +50,14 @@ def redemption_features(offline: DataFrame) -> DataFrame:
     return build_features(offline, labelled=True)
 
 
-def scoring_features(scoring: DataFrame, keep_text_date: bool = False) -> DataFrame:
+def scoring_features(scoring: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Unlabelled feature table of the scoring log.
 
-    ``keep_text_date`` also keeps the source ``date_received`` text, which
-    prediction tables copy unchanged.
+    ``keep`` names further columns of the log to carry along unchanged, such as
+    the ``date_received`` text that prediction tables copy.
     """
     rows = with_features(received_rows(scoring))
-    extra = ["date_received"] if keep_text_date else []
-    return rows.select(*IDS, "received_on", *extra, *FEATURES)
+    return rows.select(*IDS, "received_on", *keep, *FEATURES)
 
 
 def feature_array(df: DataFrame) -> DataFrame:

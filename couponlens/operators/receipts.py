@@ -7,6 +7,8 @@ become NULL and never raise.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +54,16 @@ def received_rows(df: DataFrame) -> DataFrame:
     return out
 
 
+def unscorable_rows(scoring: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Scoring rows that cannot be scored, with ``reason``: no_coupon, no_receipt_date
+    or bad_receipt_date (first that applies).  ``keep`` names further columns to carry along."""
+    reason = (F.when(F.col("coupon_id").isNull(), F.lit("no_coupon"))
+              .when(F.col("date_received").isNull(), F.lit("no_receipt_date"))
+              .when(parse_day("date_received").isNull(), F.lit("bad_receipt_date")))
+    return (scoring.select("user_id", "merchant_id", "coupon_id", "date_received", *keep)
+            .withColumn("reason", reason).where(F.col("reason").isNotNull()))
+
+
 def with_labels(receipts: DataFrame) -> DataFrame:
     """Adds ``days_to_use`` and the 15-day ``label`` to received rows."""
     return (receipts.withColumn("days_to_use", days_between("used_on", "received_on"))

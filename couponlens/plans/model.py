@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from couponlens.functions import REDEMPTION_WINDOW_DAYS, month_text
 from couponlens.model import evaluate as ev
 from couponlens.model import features as feat
 from couponlens.model.features import feature_array
@@ -105,7 +106,7 @@ def validation_auc_binned(spark: SparkSession, root: str) -> DataFrame:
 
 def predictions_for(scoring: DataFrame, weights: dict[str, float]) -> DataFrame:
     """Usable scoring rows scored with ``weights``, in the prediction table's columns."""
-    rows = feat.scoring_features(scoring, keep_text_date=True)
+    rows = feat.scoring_features(scoring, keep=["date_received"])
     return score(rows, weights).select(*PREDICTION_COLUMNS)
 
 
@@ -151,6 +152,35 @@ def redemption_validation_auc(spark: SparkSession, root: str) -> DataFrame:
                       "positives")
 
 
+def redemption_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of receipt, how a model fitted only on what was known before it scores.
+
+    A receipt's label is known once its days to redeem are over, so training
+    stops that many days before the month.  Months whose training rows lack one
+    of the labels have no row.
+    """
+    rows = _written(_features(spark, root).withColumn("month", month_text("received_on")))
+    day, first = F.unix_date("received_on"), F.unix_date(F.trunc("received_on", "month"))
+    # one row per calendar day with receipts
+    days = (rows.groupBy("month", first.alias("first"), day.alias("day"))
+            .agg(F.count("*").alias("n"), F.sum("label").alias("ones")).collect())
+    fitted = []
+    for month, start in sorted({(d.month, d.first) for d in days}):
+        known = [d for d in days if d.day < start - REDEMPTION_WINDOW_DAYS]
+        count, ones = sum(d.n for d in known), sum(d.ones for d in known)
+        if 0 < ones < count:
+            weights = coefficients(fit_model(rows.where(day < start - REDEMPTION_WINDOW_DAYS)))
+            fitted.append((month, count, *(weights[term] for term in ("intercept", *FEATURES))))
+    terms = {term: f"_{term}" for term in ("intercept", *FEATURES)}
+    models = spark.createDataFrame(fitted, "month string, train_rows long, "
+                                   + ", ".join(f"{name} double" for name in terms.values()))
+    scored = score(rows.join(F.broadcast(models), "month"), {term: F.col(name) for term, name in terms.items()})
+    totals = scored.groupBy("month", "train_rows").agg(
+        F.count("*").alias("receipts"), F.sum("label").alias("redeemed"), F.avg("use_prob").alias("mean_prob"))
+    return totals.join(ev.exact_auc_by(scored, "month"), "month").select(
+        "month", "train_rows", "receipts", "redeemed", "mean_prob", "auc")
+
+
 __all__ = [
     "FEATURES",
     "feature_vectors",
@@ -158,6 +188,7 @@ __all__ = [
     "keyed_train_validation_split",
     "keyed_validation_auc",
     "predict_redemption",
+    "redemption_backtest",
     "redemption_features",
     "redemption_model_fit",
     "redemption_validation_auc",

@@ -217,19 +217,9 @@ def distance_values(spark: SparkSession, root: str) -> DataFrame:
                         distance_value("distance").alias("distance"))
 
 
-def unscorable_rows(scoring: DataFrame) -> DataFrame:
-    """Scoring rows that cannot be scored, with ``reason``: no_coupon, no_receipt_date
-    or bad_receipt_date (first that applies)."""
-    log = scoring.select("user_id", "merchant_id", "coupon_id", "date_received")
-    reason = (F.when(F.col("coupon_id").isNull(), F.lit("no_coupon"))
-              .when(F.col("date_received").isNull(), F.lit("no_receipt_date"))
-              .when(parse_day("date_received").isNull(), F.lit("bad_receipt_date")))
-    return log.withColumn("reason", reason).where(F.col("reason").isNotNull())
-
-
 def unscorable_receipts(spark: SparkSession, root: str) -> DataFrame:
     """Scoring rows that cannot be scored, with the reason."""
-    return unscorable_rows(read_scoring_log(spark, root))
+    return rec.unscorable_rows(read_scoring_log(spark, root))
 
 
 def scoring_feature_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -276,3 +266,29 @@ def coupon_customer_return(spark: SparkSession, root: str) -> DataFrame:
         "merchant_id", "coupon_customers", "coupon_returned",
         ratio("coupon_returned", "coupon_customers").alias("coupon_return_rate"),
         "plain_customers", "plain_returned", ratio("plain_returned", "plain_customers").alias("plain_return_rate"))
+
+
+def related_merchants(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
+    """For every shop, the ``k`` other shops whose customers overlap most with its own.
+
+    ``similarity`` is the share of the customers of either shop that both have.
+    Only customers of several shops make pairs of shops, and the pairs are
+    counted in each task before they are shuffled.
+    """
+    log = read_offline_log(spark, root).where(parse_day("date").isNotNull())
+    customers = log.select("merchant_id", "user_id").distinct()
+    sizes = customers.groupBy("merchant_id").agg(F.count("*").alias("customers"))
+    one, other = customers.alias("one"), customers.alias("other")
+    shared = (one.join(other, (F.col("one.user_id") == F.col("other.user_id"))
+                       & (F.col("one.merchant_id") < F.col("other.merchant_id")))
+              .groupBy(F.col("one.merchant_id").alias("low"), F.col("other.merchant_id").alias("high"))
+              .agg(F.count("*").alias("shared_users")))
+    either = F.col("low_customers") + F.col("high_customers") - F.col("shared_users")
+    pairs = (shared.join(sizes.toDF("low", "low_customers"), "low").join(sizes.toDF("high", "high_customers"), "high")
+             .withColumn("similarity", F.col("shared_users").cast("double") / either))
+    both = pairs.select(F.explode(F.array(F.struct(F.col("low").alias("merchant_id"), F.col("high").alias("related_merchant_id")),
+                                          F.struct(F.col("high").alias("merchant_id"), F.col("low").alias("related_merchant_id"))))
+                        .alias("pair"), "shared_users", "similarity").select("pair.*", "shared_users", "similarity")
+    best = Window.partitionBy("merchant_id").orderBy(F.desc("similarity"), "related_merchant_id")
+    return (both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("merchant_id", "rank", "related_merchant_id", "shared_users", "similarity"))

@@ -58,6 +58,9 @@ OFFLINE_SCHEMA = T.StructType([
 
 SCORING_SCHEMA = T.StructType([f for f in OFFLINE_SCHEMA.fields if f.name != "date"])
 
+# July receipts that land in numbered batches.
+LANDINGS_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), *SCORING_SCHEMA.fields])
+
 # Raw export lines: one row per physical line of an online export file.
 LINES_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),

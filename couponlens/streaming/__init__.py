@@ -10,6 +10,8 @@ from couponlens.streaming.jobs import (
     coupon_usage_stream,
     daily_redemptions_stream,
     ingest_export_stream,
+    landed_receipts_stream,
+    landing_balance,
     merchant_consumption_stream,
     scoring_stream,
     windowed_redemptions_stream,
@@ -25,6 +27,8 @@ __all__ = [
     "daily_redemptions_stream",
     "export_file_stream",
     "ingest_export_stream",
+    "landed_receipts_stream",
+    "landing_balance",
     "log_stream",
     "merchant_consumption_stream",
     "scoring_stream",

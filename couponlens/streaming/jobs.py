@@ -156,8 +156,41 @@ def scoring_stream(scoring: DataFrame, weights: dict[str, float], output: str, c
     Scoring is a column expression, so this is a stateless append to a
     Parquet sink whose commit log gives exactly-once output.
     """
-    rows = scoring_features(scoring, keep_text_date=True)
+    rows = scoring_features(scoring, keep=["date_received"])
     scored = rows.select("*", *score_columns(weights)).select(*PREDICTION_COLUMNS)
     writer = (scored.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint).option("path", output))
     return _start(writer, available_now)
+
+
+def landed_receipts_stream(landings: DataFrame, weights: dict[str, float], predictions: str,
+                           quarantine: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Scores receipts that land in numbered batches and quarantines the others with a reason.
+
+    Both outputs name a row's landing batch in ``landing_id``.  They belong to
+    the checkpoint, like those of :func:`ingest_export_stream`, so every receipt
+    ends up in one of them once, however often the job is stopped.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        claim(batch.sparkSession, predictions)
+        claim(batch.sparkSession, quarantine)
+        rows = batch.withColumnRenamed("batch_id", "landing_id")
+        scored = scoring_features(rows, keep=["date_received", "landing_id"]).select("*", *score_columns(weights))
+        write_batch(scored.select("landing_id", *PREDICTION_COLUMNS), predictions, batch_id)
+        write_batch(rec.unscorable_rows(rows, keep=["landing_id"]), quarantine, batch_id)
+
+    writer = landings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _start(writer, available_now)
+
+
+def landing_balance(landings: DataFrame, predictions: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Per landing batch, whether each of its receipts was either scored or quarantined."""
+    rows = (landings.select("batch_id", F.lit("landed").alias("what"))
+            .union(predictions.select("landing_id", F.lit("scored")))
+            .union(quarantine.select("landing_id", "reason")))
+    reasons = ("no_coupon", "no_receipt_date", "bad_receipt_date")
+    counts = rows.groupBy("batch_id").agg(
+        *[F.count_if(F.col("what") == what).alias(what) for what in ("landed", "scored", *reasons)])
+    quarantined = sum((F.col(reason) for reason in reasons[1:]), F.col(reasons[0]))
+    return counts.select("batch_id", "landed", "scored", quarantined.alias("quarantined"), *reasons,
+                         (F.col("landed") == F.col("scored") + quarantined).alias("balanced"))

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("online_log", "online_lines", "offline_log", "scoring_log")
+TABLES = ("online_log", "online_lines", "offline_log", "scoring_log", "scoring_landings")
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -105,3 +105,28 @@ def test_validation_auc_above_chance(spark):
     got = model.redemption_validation_auc(spark, data_dir("sf0.01")).first()
     assert got["auc"] > 0.5
     assert 0 < got["positives"] < got["validation_rows"]
+
+
+def test_backtest_fits_only_on_labels_known_before_the_month(spark):
+    root = data_dir("sf0.001")
+    rows = model.redemption_features(spark, root).toPandas()
+    received = rows["received_on"].astype("datetime64[s]")
+    found = {r.month: r for r in model.redemption_backtest(spark, root).collect()}
+    assert found
+    for month in sorted(set(received.dt.strftime("%Y-%m"))):
+        start = np.datetime64(f"{month}-01")
+        train = rows[(start - received).dt.days >= 16]
+        test = rows[received.dt.strftime("%Y-%m") == month]
+        assert (month in found) == (train["label"].nunique() == 2)
+        if month in found:
+            row, fit = found[month], newton_logistic(train[list(FEATURES)].to_numpy(float), train["label"].to_numpy(float))
+            prob = 1 / (1 + np.exp(-fit["intercept"] - sum(fit[f] * test[f].to_numpy(float) for f in FEATURES)))
+            assert (row.train_rows, row.receipts, row.redeemed) == (len(train), len(test), test["label"].sum())
+            assert row.mean_prob == pytest.approx(prob.mean(), abs=1e-3)
+            assert row.auc == pytest.approx(pair_auc(prob.round(9), test["label"].to_numpy()), abs=5e-3)
+
+
+def test_auc_of_each_key(spark):
+    scored = spark.createDataFrame([("a", 0.9, 1), ("a", 0.1, 0), ("a", 0.1, 1), ("b", 0.2, 0), ("b", 0.4, 0),
+                                    ("b", 0.3, 1), ("c", 0.5, 1)], "key string, use_prob double, label int")
+    assert dict(ev.exact_auc_by(scored, "key").collect()) == {"a": 0.75, "b": 0.5, "c": None}

@@ -61,6 +61,6 @@ def test_a_saved_model_scores_in_a_later_run(spark, scratch):
         file.write(text)
     jobs.score_receipts_job(spark.newSession(), f"{scratch}/model", f"{scratch}/scoring.csv", f"{scratch}/out")
     found = {r.User_id: float(r.use_prob) for r in spark.read.option("header", True).csv(f"{scratch}/out").collect()}
-    receipts = scoring_features(jobs.read_scoring_csv(spark, f"{scratch}/scoring.csv"), keep_text_date=True)
+    receipts = scoring_features(jobs.read_scoring_csv(spark, f"{scratch}/scoring.csv"), keep=["date_received"])
     expected = load_model(spark, f"{scratch}/model").transform(assemble(receipts)).collect()
     assert found == pytest.approx({r.user_id: float(r.probability[1]) for r in expected}) and "u7" in found

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from couponlens import streaming as st
 from couponlens.__main__ import main
-from couponlens.schemas import ONLINE_SCHEMA
+from couponlens.schemas import LANDINGS_SCHEMA, ONLINE_SCHEMA
 from couponlens.sinks.changes import read_latest
 
 
@@ -70,3 +70,16 @@ def test_streams_run_from_the_command_line(spark, scratch):
     (spark.createDataFrame([(",".join(rows[0]),)], "value string").coalesce(1).write.text(f"{scratch}/exports"))
     main(["ingest_export_stream", f"{scratch}/exports", f"{scratch}/rows", f"{scratch}/rejects", f"{scratch}/progress"])
     assert spark.read.parquet(f"{scratch}/rows").count() == 1
+
+
+def test_landed_receipts_are_scored_or_quarantined_once(spark, scratch):
+    # made up for the test: two batches, one of them in both files; the job stops between the files
+    weights = {"intercept": 0.0, "discount_rate": 1.0, "distance": 0.0, "receive_weekday": 0.0}
+    waves = [[(1, 7, 3, "c1", "0.9", "1", "20160701"), (1, 7, 3, None, "0.9", "1", "20160701")],
+             [(1, 7, 3, "c1", "0.9", "1", "20160701"), (2, 8, 3, "c1", "0.9", "1", "20160799"), (2, 8, 3, "c1", "0.9", "1", None)]]
+    for wave in waves:
+        spark.createDataFrame(wave, LANDINGS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/landings")
+        st.landed_receipts_stream(st.log_stream(spark, f"{scratch}/landings", LANDINGS_SCHEMA), weights, f"{scratch}/scored",
+                                  f"{scratch}/rejected", f"{scratch}/progress").awaitTermination()
+    found = st.landing_balance(*(spark.read.parquet(f"{scratch}/{name}") for name in ("landings", "scored", "rejected")))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 3, 2, 1, 1, 0, 0, True), (2, 2, 0, 2, 0, 1, 1, True)]
