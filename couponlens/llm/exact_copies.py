@@ -201,8 +201,9 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each text: that with the largest id; columns unchanged."""
     digest = F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256))
-    owners = text_owners(docs, id_col, text_col).select(F.col("owner").alias("_owner"), F.col("digest").alias("_digest"))
-    rows = docs.withColumn("_id", F.col(id_col).cast("long")).withColumn("_text", digest)
-    kept = rows.join(owners, F.col("_id").eqNullSafe(F.col("_owner")) & (F.col("_text") == F.col("_digest")), "left_semi")
-    once = Window.partitionBy("_id", "_text").orderBy("_text")
-    return kept.withColumn("_n", F.row_number().over(once)).where("_n = 1").select(*docs.columns)
+    owners = text_owners(docs, id_col, text_col).select("owner", F.col("digest").alias("owned"))
+    # the row as one value, so that no name of its columns can clash
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), digest.alias("digest"))
+    kept = rows.join(owners, F.col("id").eqNullSafe(F.col("owner")) & (F.col("digest") == F.col("owned")), "left_semi")
+    once = Window.partitionBy("id", "digest").orderBy("digest")
+    return kept.withColumn("n", F.row_number().over(once)).where("n = 1").select("row.*")

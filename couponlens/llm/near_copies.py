@@ -246,7 +246,10 @@ def near_copies(docs: DataFrame, threshold: float = THRESHOLD, words: int = SHIN
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with one document of each class: that with the smallest id."""
+    """``docs`` with one document of each class: that with the smallest id.
+
+    Rows that repeat the staying id, and rows without an id, all stay.
+    """
     found = near_copies(docs, id_col=id_col, text_col=text_col, **options)
-    gone = found.where(F.col(id_col) != F.col("class_id")).select(F.col(id_col).alias("_gone")).distinct()
-    return docs.join(gone, F.col(id_col) == F.col("_gone"), "left_anti")
+    gone = found.where(F.col(id_col) != F.col("class_id")).select(id_col).distinct()
+    return docs.join(gone, id_col, "left_anti").select(*docs.columns)
