@@ -1,8 +1,4 @@
-"""Shared fixtures: a local Spark session and the test data folders.
-
-The folder holding the ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd`` data
-folders comes from the ``TEST_DATA_DIR`` environment variable.
-"""
+"""Shared fixtures: a local Spark session and a folder for written files."""
 
 from __future__ import annotations
 
@@ -16,11 +12,6 @@ from pyspark.sql import SparkSession
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
-def data_dir(name: str) -> str:
-    """Path of one data folder (``sf0.001``, ``sf0.01``, ``odd``, ...)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (SparkSession.builder.master("local[4]")

@@ -11,7 +11,7 @@ from couponlens.operators.receipts import received_rows
 from couponlens.operators.sketches import heavy_hitters
 from couponlens.plans import approx
 from couponlens.sources.tables import read_offline_log, read_online_log
-from conftest import data_dir
+from datafolders import data_dir
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -13,7 +13,7 @@ from couponlens.operators.consumption import with_positive_ratio
 from couponlens.plans import lines, model, offline
 from couponlens.sources.export_lines import read_export_folder
 from couponlens.sources.tables import read_offline_log, read_online_lines, read_scoring_log, table_path
-from conftest import data_dir
+from datafolders import data_dir
 
 ROOT_NAME = "sf0.001"
 

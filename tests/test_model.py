@@ -11,7 +11,7 @@ from couponlens.model.fit import coefficients, fit_model
 from couponlens.model.split import keyed_split, random_split
 from couponlens.plans import model
 from couponlens.schemas import FEATURES
-from conftest import data_dir
+from datafolders import data_dir
 
 REG = 0.01
 

@@ -11,7 +11,7 @@ import pytest
 
 from couponlens.plans import approx, history, landings, lines, model, offline, online, quality
 from couponlens.plans.oracle import oracle_queries
-from conftest import data_dir
+from datafolders import data_dir
 from rowcompare import assert_same_rows
 
 MODULES = (online, offline, lines, model, approx, quality, history, landings)

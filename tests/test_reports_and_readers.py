@@ -15,7 +15,7 @@ from couponlens.operators import consumption as cons
 from couponlens.plans.approx import approx_distinct_coupons_per_month
 from couponlens.sources.export_lines import field_count
 from couponlens.sources.tables import read_online_log
-from conftest import data_dir
+from datafolders import data_dir
 
 
 def test_an_empty_coupon_id_counts_as_a_coupon(spark, scratch):

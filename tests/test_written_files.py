@@ -6,7 +6,7 @@ import pytest
 
 from couponlens.plans import files, model, online
 from couponlens.sinks.text import read_predictions, write_predictions
-from conftest import data_dir
+from datafolders import data_dir
 
 
 def _lines(df):
