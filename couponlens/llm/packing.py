@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from couponlens.llm.bpe import PIECES, Vocabulary
+from couponlens.llm.bpe import PIECES, Vocabulary, encoder
 from couponlens.llm.common import written
 
 ID_BYTES = 4
@@ -38,6 +38,14 @@ def tokenizer(path: str) -> tiktoken.Encoding:
                              special_tokens=vocabulary.special)
 
 
+def encode(vocabulary: str, text: str) -> np.ndarray:
+    """Ids of a text; strings of special tokens become their ids."""
+    try:
+        return tokenizer(vocabulary).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # its pattern matcher gives up on hundreds of thousands of spaces in a row
+        return encoder(vocabulary).encode(text)
+
+
 def token_rows(docs: DataFrame, vocabulary: str, end_id: int, id_col: str = "doc_id",
                text_col: str = "text") -> DataFrame:
     """Every document's ids with ``end_id`` after them, in the order they are read.
@@ -47,11 +55,11 @@ def token_rows(docs: DataFrame, vocabulary: str, end_id: int, id_col: str = "doc
     A null text has no ids but the last.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, before = tokenizer(vocabulary).encode_to_numpy, TaskContext.get().partitionId(), 0
+        part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             ids, counts, starts = [], [], []
             for text in batch.column(1):
-                found = np.append(encode(text.as_py() or "", allowed_special="all"), end_id)
+                found = np.append(encode(vocabulary, text.as_py() or ""), end_id)
                 ids.append(found.astype("<u4").tobytes())
                 counts.append(len(found))
                 starts.append(before)

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from couponlens.llm import (bpe, exact_copies, language, licenses, near_copies, packing, quality, shards,
-                            vector_search, web_archive)
+from couponlens.llm import (bpe, codebooks, exact_copies, language, licenses, near_copies, packing, quality, shards,
+                            token_files, vector_search, web_archive, whitening)
 from couponlens.sources.tables import read_table
 
 #: Of so many parts of the labelled documents one is held out, to measure by.
@@ -82,3 +82,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates of every document and its number of links."""
     return near_copies.near_copies(read_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors along their four strongest principal components, at unit variance."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of sixteen bytes for every vector and how far it is from the vector."""
+    return codebooks.compress_vectors(read_table(spark, folder, "embeddings"))
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the token ids of all documents to compact files and reads them back."""
+    stored = token_files.stored_tokens(read_table(spark, folder, "documents"), bpe.default_vocabulary())
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
