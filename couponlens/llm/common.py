@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from couponlens.session import scratch_dir
 
@@ -21,10 +22,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def columns(batches: Iterable[pa.RecordBatch]) -> Iterator[list[list]]:
-    """The columns of each Arrow batch as Python lists."""
-    for batch in batches:
-        yield [column.to_pylist() for column in batch.columns]
+def without(docs: DataFrame, rejected: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``docs`` but for the rejected ids; rows without an id stay.
+
+    Each row is carried as one value, so its columns may have any names.
+    """
+    gone = rejected.select(F.col(id_col).alias("gone")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
+    return rows.join(gone, F.col("id") == F.col("gone"), "left_anti").select("row.*")
 
 
 def in_slices(rows: Iterable[tuple], schema: pa.Schema, max_bytes: int = 16 << 20,

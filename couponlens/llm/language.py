@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-#: Labelled text held for each language: so many documents, so many letters of each.
-SAMPLE_DOCUMENTS, SAMPLE_LETTERS = 64, 1000
-#: Texts are parsed in blocks of so many letters, all blocks of a batch side by side.
+#: Labelled text held for each language: whole documents, at most so many of them and, but for the first, so many letters in
+#: all.  Those of up to ``USUAL_LETTERS`` come first, so that a few long ones do not take the place of many.
+SAMPLE_DOCUMENTS, SAMPLE_LETTERS, USUAL_LETTERS = 64, 64_000, 4_000
+#: Texts are parsed in blocks of so many letters, side by side.
 BLOCK = 256
 BLOCKS_AT_ONCE = 16_384
 GAP, OTHER = 1, 0
@@ -27,18 +28,23 @@ GAP, OTHER = 1, 0
 
 def labelled_sample(docs: DataFrame, lang_col: str = "lang", text_col: str = "text",
                     id_col: str = "doc_id") -> dict[str, str]:
-    """Text of each language to compare with: ``SAMPLE_DOCUMENTS`` documents of each.
+    """Text of each language to compare with: up to ``SAMPLE_DOCUMENTS`` whole documents of each.
 
     The documents are those whose id hashes lowest, so that neither order nor
     partitioning matters.  Rows without language or text are passed over.
     """
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("_order", "text"))
-    rows = (docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-            .select(F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("_order"),
-                    F.substring(text_col, 1, SAMPLE_LETTERS).alias("text"))
-            .withColumn("_rank", rank).where(F.col("_rank") <= SAMPLE_DOCUMENTS)
-            .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("_rank", "text"))).alias("texts")))
-    return {r.lang: "\n".join(t.text for t in r.texts) for r in rows.collect()}
+    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
+        F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("_order"), F.xxhash64(text_col).alias("_hash"),
+        F.length(text_col).alias("size"), F.col(text_col).alias("text"))
+    order = Window.partitionBy("lang").orderBy(F.col("size") > USUAL_LETTERS, "_order", "_hash")
+    ranked = labelled.drop("text").withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= SAMPLE_DOCUMENTS)
+    so_far = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    chosen = (ranked.withColumn("_so_far", so_far).where((F.col("_rank") == 1) | (F.col("_so_far") <= SAMPLE_LETTERS))
+              .select("lang", "_order", "_hash").distinct())
+    # at most SAMPLE_DOCUMENTS rows of each language are broadcast
+    rows = (labelled.join(F.broadcast(chosen), ["lang", "_order", "_hash"]).groupBy("lang")
+            .agg(F.sort_array(F.collect_set(F.struct("_order", "text"))).alias("texts")).collect())
+    return {r.lang: "\n".join(t.text for t in r.texts) for r in rows}
 
 
 def letters(text: str) -> str:
@@ -46,8 +52,43 @@ def letters(text: str) -> str:
     return " ".join("".join(c if c.isalpha() else " " for c in text.lower()).split())
 
 
+class Transitions:
+    """Where each state leads for each symbol, with room only for the steps that exist.
+
+    The steps of all states share one row of places: a state's step for a symbol lies at the
+    state's own start plus the symbol, where no other state has one.
+    """
+
+    def __init__(self, steps: list[dict[int, int]], width: int):
+        self.start = np.zeros(len(steps), np.int64)
+        used, free, end, goals = bytearray(width), 0, 0, []
+        for state in sorted((n for n, step in enumerate(steps) if step), key=lambda n: -len(steps[n])):
+            symbols = sorted(steps[state])
+            offsets = [s - symbols[0] for s in symbols]
+            while used[free]:
+                free += 1
+            at = free
+            while at < end and any(used[at + n] for n in offsets):
+                at = at + 1 if at < free + 64 else end  # a state that fits nowhere near goes behind all others
+            for s, n in zip(symbols, offsets):
+                used[at + n] = 1
+                goals.append((at + n, state, steps[state][s]))
+            self.start[state] = at - symbols[0] + width  # never below zero
+            end = max(end, at + offsets[-1] + 1)
+            used.extend(bytes(max(0, end + width + 1 - len(used))))
+        place, owner, goal = np.array(goals or [(0, -1, 0)], np.int64).T
+        self.owner = np.full(len(used) + 2 * width, -1, np.int32)
+        self.goal = np.zeros(len(self.owner), np.int32)
+        self.owner[place + width], self.goal[place + width] = owner, goal
+
+    def __call__(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The states that follow; 0 where there is no step."""
+        place = self.start[states] + symbols
+        return np.where(self.owner[place] == states, self.goal[place], 0)
+
+
 class LanguageParser:
-    """Suffix automata of all languages as one table: state and letter to state."""
+    """Suffix automata of all languages side by side; state 0 means that there is no such phrase."""
 
     def __init__(self, samples: dict[str, str]):
         self.langs = sorted(samples)
@@ -55,52 +96,86 @@ class LanguageParser:
         alphabet = sorted(set("".join(texts.values())) - {" "})
         # other characters: letters without a column end a phrase, the rest are gaps
         self.symbol = np.fromiter((OTHER if chr(c).isalpha() else GAP for c in range(0x110000)),
-                                  np.int16, 0x110000)
+                                  np.int32, 0x110000)
         for column, letter in enumerate(alphabet, 2):
             self.symbol[ord(letter)] = column
-        tables, roots, states = [], [], 1  # state 0: no such phrase
+        steps, roots = [{}], []
         for lang in self.langs:
-            table = automaton_table(self.symbol[codes(texts[lang])].tolist(), len(alphabet) + 2)
-            roots.append(states)
-            tables.append(np.where(table >= 0, table + states, 0))
-            states += len(table)
-        width = len(alphabet) + 2
-        self.next = np.concatenate([np.zeros((1, width), np.int32), *tables]).astype(np.int32).ravel()
-        self.width = width
-        self.roots = np.array(roots, np.int32)[:, None]
-
-    def phrases(self, blocks: np.ndarray) -> np.ndarray:
-        """Phrases that each language needs for each block; -1 ends a block."""
-        steps = blocks.T
-        state = np.repeat(self.roots, len(blocks), 1)
-        count = np.zeros(state.shape, np.int32)
-        for symbol in steps:
-            live = int(np.searchsorted(-symbol, 1))  # blocks are ordered from long to short
-            if not live:
-                break
-            here, symbol = state[:, :live], symbol[:live]
-            target = self.next[here * self.width + symbol]
-            ended = target == 0
-            count[:, :live] += ended | (here == self.roots)  # a phrase starts here
-            again = self.next[self.roots * self.width + symbol]
-            again = np.where(again == 0, self.roots, again)
-            state[:, :live] = np.where(ended, again, target)
-        return count
+            first = len(steps)
+            roots.append(first)
+            own = automaton(self.symbol[codes(texts[lang])].tolist())
+            steps += [{symbol: first + target for symbol, target in step.items() if symbol != OTHER} for step in own]
+        self.follow = Transitions(steps, len(alphabet) + 2)
+        self.roots = np.array(roots, np.int64)
+
+    def step(self, state: np.ndarray, root: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The next states, and whether a phrase starts with the symbol."""
+        target = self.follow(state, symbol)
+        ended = np.flatnonzero(target == 0)
+        starts = state == root
+        starts[ended] = True
+        again = self.follow(root[ended], symbol[ended])
+        target[ended] = np.where(again == 0, root[ended], again)
+        return target, starts
+
+    def blocks_alone(self, blocks: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Phrases of each language in each block, and the last states, when a phrase starts with every block."""
+        order = np.argsort(-sizes, kind="stable")
+        steps, falling = blocks[order].T, -sizes[order]
+        root = np.repeat(self.roots[:, None], len(blocks), 1)
+        state, count = root.copy(), np.zeros(root.shape, np.int64)
+        for at in range(sizes.max(initial=0)):
+            live = int(np.searchsorted(falling, -at))  # blocks longer than this
+            here = root[:, :live].ravel()
+            found, starts = self.step(state[:, :live].ravel(), here, np.tile(steps[at, :live], len(root)))
+            state[:, :live], count[:, :live] = found.reshape(len(root), -1), count[:, :live] + starts.reshape(len(root), -1)
+        back = np.argsort(order)
+        return count[:, back], state[:, back]
+
+    def phrases(self, blocks: np.ndarray, sizes: np.ndarray, goes_on: np.ndarray, carried: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Phrases that start in each block, when those of the block before go on, and the last states.
+
+        Blocks are parsed alone first.  Then each is parsed again from where the one before it ended, but only until
+        both parses are in the same state, mostly a few letters on; from there they agree.
+        """
+        count, last = self.blocks_alone(blocks, sizes)
+        first = np.repeat(self.roots[:, None], len(blocks), 1)
+        while True:
+            before = np.column_stack([carried, last[:, :-1]])
+            lang, block = np.nonzero(goes_on & (before != first))
+            if not len(lang):
+                return count, last
+            old, new, root = first[lang, block], before[lang, block], self.roots[lang]
+            first[lang, block] = new
+            for at in range(blocks.shape[1]):
+                ends = sizes[block] == at
+                last[lang[ends], block[ends]] = new[ends]
+                apart = ~ends & (old != new)
+                lang, block, old, new, root = (v[apart] for v in (lang, block, old, new, root))
+                if not len(lang):
+                    break
+                symbol = blocks[block, at]
+                old, fewer = self.step(old, root, symbol)
+                new, more = self.step(new, root, symbol)
+                count[lang, block] += more.astype(np.int64) - fewer
+            last[lang, block] = new
 
     def rates(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Phrases per letter of each text in each language, and the letters."""
         counts = np.zeros((len(self.langs), len(texts)))
         sizes = np.zeros(len(texts), np.int64)
-        blocks, owners = [], []
+        blocks, owners, carried, last_owner = [], [], self.roots, -1
 
         def parse():
-            full = np.full((len(blocks), BLOCK), -1, np.int16)
-            order = sorted(range(len(blocks)), key=lambda i: -len(blocks[i]))
-            for row, i in enumerate(order):
-                full[row, :len(blocks[i])] = blocks[i]
-            found = self.phrases(full)
+            nonlocal carried, last_owner
+            lengths, owner = np.array([len(b) for b in blocks]), np.array(owners)
+            full = np.zeros((len(blocks), BLOCK), np.int32)
+            for row, block in enumerate(blocks):
+                full[row, :len(block)] = block
+            found, last = self.phrases(full, lengths, owner == np.append(last_owner, owner[:-1]), carried)
             for lang in range(len(self.langs)):
-                counts[lang] += np.bincount(np.array(owners)[order], found[lang], len(texts))
+                counts[lang] += np.bincount(owner, found[lang], len(texts))
+            carried, last_owner = last[:, -1], owner[-1]
             blocks.clear(), owners.clear()
 
         for n, text in enumerate(texts):
@@ -125,8 +200,8 @@ def codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def automaton_table(symbols: list[int], width: int) -> np.ndarray:
-    """Transitions of the suffix automaton of a text; -1 where there is none."""
+def automaton(symbols: list[int]) -> list[dict[int, int]]:
+    """The suffix automaton of a text: for each state, the state that each symbol leads to."""
     step, link, length, last = [{}], [-1], [0], 0
     for symbol in symbols:
         new, state = len(step), last
@@ -150,12 +225,7 @@ def automaton_table(symbols: list[int], width: int) -> np.ndarray:
                 target = shorter
             link[new] = target
         last = new
-    table = np.full((len(step), width), -1, np.int32)
-    for state, targets in enumerate(step):
-        for symbol, target in targets.items():
-            table[state, symbol] = target
-    table[:, OTHER] = -1
-    return table
+    return step
 
 
 @lru_cache(maxsize=2)

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from couponlens.llm.common import batch_of, written
+from couponlens.llm.common import batch_of, without, written
 
 SHINGLE_WORDS, THRESHOLD = 5, 0.8
 TREES, FULL_DEPTH, RECALL = 32, 12, 0.999
@@ -251,5 +251,4 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Rows that repeat the staying id, and rows without an id, all stay.
     """
     found = near_copies(docs, id_col=id_col, text_col=text_col, **options)
-    gone = found.where(F.col(id_col) != F.col("class_id")).select(id_col).distinct()
-    return docs.join(gone, id_col, "left_anti").select(*docs.columns)
+    return without(docs, found.where(F.col(id_col) != F.col("class_id")), id_col)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -25,6 +26,22 @@ def test_stages_only_leave_out_rows(spark, folder, odd_docs, no_docs, stage):
     assert stage(spark, no_docs, folder).count() == 0
 
 
+def test_nothing_to_learn_from_leaves_all_documents(spark, scratch, small_docs):
+    # labels of other documents only, or of one kind only
+    for n, rows in enumerate(([(-1, 0, 0), (-2, 1, 0)], [(r.doc_id, 0, 0) for r in small_docs.limit(50).collect()])):
+        spark.createDataFrame(rows, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/{n}/labels.parquet")
+        assert corpus_pipeline.keep_good_quality(spark, small_docs, f"{scratch}/{n}").count() == small_docs.count()
+    no_language = small_docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, no_language, scratch).count() == small_docs.count()
+
+
+def test_column_names_with_dots_change_nothing(spark, folder, small_docs):
+    dotted = small_docs.withColumn("a.b", F.lit("own"))
+    for stage in FILTERS:
+        left = stage(spark, dotted, folder)
+        assert left.columns == dotted.columns and left.count() == stage(spark, small_docs, folder).count() > 100
+
+
 def test_packed_documents_are_distinct_and_whole(spark, folder, small_docs):
     pieces = corpus_pipeline.run(spark, folder).collect()
     texts = {r.doc_id: r.text for r in small_docs.collect()}

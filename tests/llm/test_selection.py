@@ -43,6 +43,48 @@ def test_phrases_are_the_longest_that_occur():
         assert round(rate * sizes[0]) == phrases
 
 
+def phrases_of(text: str, sample: str) -> int:
+    """Phrases of a text by looking for the longest next one that the sample holds."""
+    known, at, count = f" {sample} ", 0, 0
+    while at < len(text):
+        end = at + 1
+        while end < len(text) and text[at:end + 1] in known:
+            end += 1
+        at, count = end, count + 1
+    return count
+
+
+def test_phrases_of_long_texts_go_on_across_blocks(monkeypatch):
+    draw = random.Random(9)
+    samples = {lang: made_up(lang, draw, 1500) for lang in WORDS}
+    texts = [made_up("aa", draw, 1200), samples["aa"][5:6000], samples["bb"] + " " + made_up("aa", draw, 300), "x", None,
+             " ".join(samples[lang][:700].strip() for lang in "aa bb aa".split()), "karo"]
+    for at_once in (language.BLOCKS_AT_ONCE, 3):
+        monkeypatch.setattr(language, "BLOCKS_AT_ONCE", at_once)
+        rates, sizes = language.LanguageParser(samples).rates(texts)
+        for lang, own in zip(sorted(samples), rates):
+            assert [round(rate * size) for rate, size in zip(own, sizes)] == [phrases_of(t or "", samples[lang]) for t in texts]
+    assert round(rates[0, 1] * sizes[1]) == 1  # a text that the sample holds whole
+
+
+def test_languages_of_thousands_of_signs_need_little_memory():
+    draw = random.Random(5)
+    samples = {lang: "".join(chr(draw.randrange(first, first + 3000)) for _ in range(60_000))
+               for lang, first in (("aa", 0x4E00), ("bb", 0x6000))}
+    parser = language.LanguageParser(samples)
+    follow = parser.follow
+    assert sum(a.nbytes for a in (follow.start, follow.owner, follow.goal, parser.symbol)) < 150 << 20
+    rates, _ = parser.rates([samples["aa"][100:900], samples["bb"][:2000]])
+    assert rates.argmin(0).tolist() == [0, 1]
+
+
+def test_samples_hold_whole_documents(spark):
+    rows = [(n, "long word " * (2000 if n % 5 == 0 else 100), "aa") for n in range(90)] + [(99, "only one " * 30_000, "bb")]
+    found = language.labelled_sample(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {len(t) for t in found["aa"].split("\n")} == {1000} and len(found["aa"].split("\n")) == 64
+    assert found["bb"] == rows[-1][1]
+
+
 def test_quality_of_held_out_texts(spark, odd_docs, no_docs):
     draw = random.Random(6)
     rows = [(n, made_up("aa", draw, 40) if n % 4 else "!!! ".join(made_up("aa", draw, 40).upper().split()), int(n % 4 > 0))
