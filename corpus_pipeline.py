@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from couponlens.llm import bpe, exact_copies, language, near_copies, packing, quality
-from couponlens.llm.common import written
+from couponlens.llm.common import without, written
 from couponlens.sources.tables import read_table
 
 #: Text of a known language falls into phrases of at least so many letters on average.
@@ -21,14 +21,27 @@ LEAST_PHRASE_LETTERS = 2.0
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that the classifier takes for low quality."""
-    scores = quality.classify_quality(docs, read_table(spark, sf_dir, "labels"))
+    """Drops documents that the classifier takes for low quality.
+
+    All stay unless labels of both kinds are known for some of them.
+    """
+    labels = read_table(spark, sf_dir, "labels")
+    known = labels.join(docs.select("doc_id"), "doc_id", "left_semi").agg(F.min("quality").alias("low"), F.max("quality").alias("high"))
+    if known.where("low < high").isEmpty():
+        return docs
+    scores = quality.classify_quality(docs, labels)
     return without(docs, scores.where("predicted = 0"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without letters and those that resemble no labelled language."""
-    found = language.identify_languages(docs, language.labelled_sample(docs))
+    """Drops documents without letters and those that resemble no labelled language.
+
+    All stay where no document has a known language.
+    """
+    samples = language.labelled_sample(docs)
+    if not samples:
+        return docs
+    found = language.identify_languages(docs, samples)
     known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("phrase_letters") >= LEAST_PHRASE_LETTERS)
     return without(docs, found.where(~known))
 
@@ -57,11 +70,6 @@ STAGES = [
 ]
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but for the rejected ids; documents without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
-
-
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the ``documents`` of a data folder."""
     docs = read_table(spark, sf_dir, "documents")
