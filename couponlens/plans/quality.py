@@ -5,9 +5,10 @@ values that break the column's rule, and the number of repeated rows
 (rows minus distinct rows).  Rules:
 
 * dates: eight digits forming a real calendar day ``yyyyMMdd``;
-* distance: a finite decimal number, white space around it allowed;
+* distance: a finite decimal number;
 * discount_rate: ``a:b`` with decimal numbers and ``a > 0``, or one finite
   decimal number (the online log also allows ``fixed``);
+* white space around the numbers of both is allowed;
 * coupon_id: decimal digits only (the online log also allows ``fixed``);
 * ids and action: never bad.
 
@@ -24,18 +25,13 @@ from pyspark.sql.types import StringType
 from couponlens.functions import DECIMAL_PATTERN, is_missing, parse_day
 from couponlens.sources.tables import read_offline_log, read_online_log, read_scoring_log
 
-_NUMBER = "^" + DECIMAL_PATTERN + r"\z"
-_PAIR = "^(" + DECIMAL_PATTERN + "):(" + DECIMAL_PATTERN + r")\z"
-
-
-def _valid_number(c: Column, spaces: bool) -> Column:
-    pattern = r"^\s*" + DECIMAL_PATTERN + r"\s*\z" if spaces else _NUMBER
-    return c.rlike(pattern)
+_NUMBER = r"^\s*" + DECIMAL_PATTERN + r"\s*\z"
+_PAIR = r"^\s*(" + DECIMAL_PATTERN + r")\s*:\s*(" + DECIMAL_PATTERN + r")\s*\z"
 
 
 def _valid_discount(c: Column, allow_fixed: bool) -> Column:
     first = F.regexp_extract(c, _PAIR, 1).try_cast("double")
-    ok = (c.rlike(_PAIR) & (first > 0)) | _valid_number(c, spaces=False)
+    ok = (c.rlike(_PAIR) & (first > 0)) | c.rlike(_NUMBER)
     return ok | (c == "fixed") if allow_fixed else ok
 
 
@@ -50,7 +46,7 @@ def column_rule(name: str, online: bool) -> Column | None:
     if name in ("date", "date_received"):
         return parse_day(c).isNotNull()
     if name == "distance":
-        return _valid_number(c, spaces=True)
+        return c.rlike(_NUMBER)
     if name == "discount_rate":
         return _valid_discount(c, allow_fixed=online)
     if name == "coupon_id":

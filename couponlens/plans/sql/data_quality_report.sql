@@ -25,7 +25,7 @@ FROM online_log
 UNION ALL
 SELECT 'online_log' AS table_name, 'discount_rate' AS column_name, CAST(count(*) AS BIGINT) AS rows,
        CAST(count_if(discount_rate IS NULL OR discount_rate = 'null') AS BIGINT) AS missing,
-       CAST(count_if(NOT (discount_rate IS NULL OR discount_rate = 'null') AND NOT coalesce(((regexp_full_match(discount_rate, '([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)):([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))') AND TRY_CAST(split_part(discount_rate, ':', 1) AS DOUBLE) > 0) OR regexp_full_match(discount_rate, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') OR discount_rate = 'fixed'), false)) AS BIGINT) AS bad,
+       CAST(count_if(NOT (discount_rate IS NULL OR discount_rate = 'null') AND NOT coalesce(((regexp_full_match(discount_rate, '\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))\s*:\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))\s*') AND TRY_CAST(split_part(discount_rate, ':', 1) AS DOUBLE) > 0) OR regexp_full_match(discount_rate, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*') OR discount_rate = 'fixed'), false)) AS BIGINT) AS bad,
        CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM online_log)) AS BIGINT) AS repeated_rows
 FROM online_log
 UNION ALL
@@ -61,7 +61,7 @@ FROM offline_log
 UNION ALL
 SELECT 'offline_log' AS table_name, 'discount_rate' AS column_name, CAST(count(*) AS BIGINT) AS rows,
        CAST(count_if(discount_rate IS NULL) AS BIGINT) AS missing,
-       CAST(count_if(NOT (discount_rate IS NULL) AND NOT coalesce(((regexp_full_match(discount_rate, '([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)):([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))') AND TRY_CAST(split_part(discount_rate, ':', 1) AS DOUBLE) > 0) OR regexp_full_match(discount_rate, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')), false)) AS BIGINT) AS bad,
+       CAST(count_if(NOT (discount_rate IS NULL) AND NOT coalesce(((regexp_full_match(discount_rate, '\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))\s*:\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))\s*') AND TRY_CAST(split_part(discount_rate, ':', 1) AS DOUBLE) > 0) OR regexp_full_match(discount_rate, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*')), false)) AS BIGINT) AS bad,
        CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM offline_log)) AS BIGINT) AS repeated_rows
 FROM offline_log
 UNION ALL
@@ -103,7 +103,7 @@ FROM scoring_log
 UNION ALL
 SELECT 'scoring_log' AS table_name, 'discount_rate' AS column_name, CAST(count(*) AS BIGINT) AS rows,
        CAST(count_if(discount_rate IS NULL) AS BIGINT) AS missing,
-       CAST(count_if(NOT (discount_rate IS NULL) AND NOT coalesce(((regexp_full_match(discount_rate, '([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)):([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))') AND TRY_CAST(split_part(discount_rate, ':', 1) AS DOUBLE) > 0) OR regexp_full_match(discount_rate, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')), false)) AS BIGINT) AS bad,
+       CAST(count_if(NOT (discount_rate IS NULL) AND NOT coalesce(((regexp_full_match(discount_rate, '\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))\s*:\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))\s*') AND TRY_CAST(split_part(discount_rate, ':', 1) AS DOUBLE) > 0) OR regexp_full_match(discount_rate, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*')), false)) AS BIGINT) AS bad,
        CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM scoring_log)) AS BIGINT) AS repeated_rows
 FROM scoring_log
 UNION ALL

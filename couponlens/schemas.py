@@ -61,6 +61,17 @@ SCORING_SCHEMA = T.StructType([f for f in OFFLINE_SCHEMA.fields if f.name != "da
 # July receipts that land in numbered batches.
 LANDINGS_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), *SCORING_SCHEMA.fields])
 
+# Online activity, and coupon receipts and uses in shops, with the time at which each row landed.
+ONLINE_LANDINGS_SCHEMA = T.StructType([T.StructField("landed_at", T.TimestampNTZType()), *ONLINE_SCHEMA.fields])
+SHOP_LANDINGS_SCHEMA = T.StructType([
+    T.StructField("landed_at", T.TimestampNTZType()),
+    T.StructField("event", T.StringType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("merchant_id", T.LongType()),
+    T.StructField("coupon_id", T.StringType()),
+    T.StructField("date", T.StringType()),
+])
+
 # Raw export lines: one row per physical line of an online export file.
 LINES_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),

@@ -16,12 +16,14 @@ from couponlens.streaming.jobs import (
     scoring_stream,
     windowed_redemptions_stream,
 )
+from couponlens.streaming.landed import closed_days_stream, receipt_label_stream, set_aside_stream
 from couponlens.streaming.sources import (
     export_file_stream,
     log_stream,
 )
 
 __all__ = [
+    "closed_days_stream",
     "coupon_period_counts_stream",
     "coupon_usage_stream",
     "daily_redemptions_stream",
@@ -31,6 +33,8 @@ __all__ = [
     "landing_balance",
     "log_stream",
     "merchant_consumption_stream",
+    "receipt_label_stream",
     "scoring_stream",
+    "set_aside_stream",
     "windowed_redemptions_stream",
 ]
