@@ -4,8 +4,9 @@ Every pair of adjacent words in a document is looked up, by hash, among the
 word pairs of the templates.  A hit votes for the place in the document where
 the template would start, its diagonal.  A whole copy puts all its votes on one
 diagonal; words added or left out move later votes to a neighbouring one, so
-neighbouring diagonals are merged before the span is judged.  Only built-in
-column expressions are used.
+neighbouring diagonals are merged before the span is judged: enough different
+places of the template must have been found in it.  Only built-in column
+expressions are used.
 """
 
 from __future__ import annotations
@@ -44,8 +45,8 @@ def template_pairs(spark, phrases: dict[str, str], notices: dict[str, str]) -> D
     for base, templates in ((True, phrases), (False, notices)):
         for text, label in templates.items():
             words = text.split()
-            if len(words) < 2:
-                raise ValueError(f"a template needs two words: {text!r}")
+            if not 2 <= len(words) <= 64:
+                raise ValueError(f"a template needs 2 to 64 words: {text!r}")
             rows += [(" ".join(words[n:n + 2]), n, text, label, base, len(words) - 1) for n in range(len(words) - 1)]
     return (spark.createDataFrame(rows, "t_pair string, t_place int, template string, label string, base boolean, pairs int")
             .withColumn("t_hash", F.xxhash64("t_pair")))
@@ -74,17 +75,19 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     document = ["_id", "_text", "n_words"]
     votes = (placed.join(templates, (F.col("hash") == F.col("t_hash")) & (F.col("pair") == F.col("t_pair")), "left")
              .where(F.col("pair").isNull() | F.col("template").isNotNull())
-             .select(*document, "template", "label", "base", "pairs", (F.col("place") - F.col("t_place")).alias("start"))
+             .select(*document, "template", "label", "base", "pairs", "t_place", (F.col("place") - F.col("t_place")).alias("start"))
              .repartition("_id", "_text"))
-    diagonals = votes.groupBy(*document, "template", "label", "base", "pairs", "start").agg(F.count("*").alias("votes"))
+    diagonals = votes.groupBy(*document, "template", "label", "base", "pairs", "start").agg(
+        F.count("*").alias("votes"), F.bit_or(F.expr("shiftleft(1L, t_place)")).alias("places"))
     along = Window.partitionBy(*document, "template").orderBy("start")
     merged = (diagonals.withColumn("_new", (F.col("start") - F.lag("start").over(along) > shift).cast("int"))
               .withColumn("_span", F.sum(F.coalesce("_new", F.lit(0))).over(along)))
     # rows that repeat a document vote together, so votes count by the document's own rows
     rows = F.max(F.when(F.col("template").isNull(), F.col("votes"))).over(Window.partitionBy(*document))
     spans = (merged.withColumn("_rows", rows).withColumn("_share", F.col("votes") / F.col("_rows") / F.col("pairs"))
-             .groupBy(*document, "_rows", "template", "label", "base", "_span")
-             .agg(F.when(F.col("template").isNotNull(), F.least(F.sum("_share"), F.lit(1.0))).alias("share"),
+             .groupBy(*document, "_rows", "template", "label", "base", "pairs", "_span")
+             # a place of the template counts once in a span, however often its words are repeated
+             .agg((F.bit_count(F.bit_or("places")) / F.col("pairs")).alias("share"),
                   F.count(F.when(F.col("_share") >= 1, 1)).alias("whole"),
                   F.min(F.when(F.col("_share") >= 1, F.col("start"))).alias("first"),
                   F.max(F.when(F.col("_share") >= 1, F.col("start"))).alias("last")))

@@ -54,24 +54,27 @@ def in_blocks(vectors: DataFrame) -> DataFrame:
         run, "width int, ids binary, vectors binary, cutoffs binary")
 
 
-def best_of(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Columns of the k best scores, ties to the smaller id; none that is -inf."""
+def best_of(scores: np.ndarray, ids: np.ndarray, k: int, repeated: bool = False) -> np.ndarray:
+    """Columns of the k best scores, ties to the smaller id; none that is -inf, and each of ``repeated`` ids once."""
     there = np.flatnonzero(scores > -np.inf)
-    if len(there) > k:
+    if len(there) > k and not repeated:
         bound = np.partition(scores[there], len(there) - k)[len(there) - k]
         there = there[scores[there] >= bound]
-    return there[np.lexsort((ids[there], -scores[there]))][:k]
+    order = there[np.lexsort((ids[there], -scores[there]))]
+    if repeated:
+        order = order[np.sort(np.unique(ids[order], return_index=True)[1])]
+    return order[:k]
 
 
 def search_block(ids, vectors, query_ids, queries, cutoffs, k: int, slices: int, first: bool) -> list[tuple]:
     """Entries of one block of vectors for one block of queries."""
     parts = np.array_split(np.arange(vectors.shape[1]), slices)
     partial = [queries[:, p] @ vectors[:, p].T for p in parts]
-    found = []
+    found, repeated = [], len(np.unique(ids)) < len(ids)
     for n, query in enumerate(query_ids):
         other = ids != query
         if first:  # the best entries of every slice
-            wanted = np.unique(np.concatenate([best_of(np.where(other, s[n], -np.inf), ids, k) for s in partial]))
+            wanted = np.unique(np.concatenate([best_of(np.where(other, s[n], -np.inf), ids, k, repeated) for s in partial]))
         else:  # every entry with its share of the cutoff in some slice
             wanted = np.flatnonzero(other & np.logical_or.reduce([s[n] >= np.floor(cutoffs[n] / slices) for s in partial]))
         total = sum(s[n, wanted] for s in partial)
@@ -80,7 +83,7 @@ def search_block(ids, vectors, query_ids, queries, cutoffs, k: int, slices: int,
         if np.abs(total).max(initial=0) >= 2.0 ** 52:  # beyond what doubles hold exactly
             total = np.array([sum(int(a) * int(b) for a, b in zip(queries[n], vectors[w])) for w in wanted], object)
             total = np.clip(total, -2 ** 63, 2 ** 63 - 1)
-        best = best_of(total.astype(np.float64), ids[wanted], k)
+        best = best_of(total.astype(np.float64), ids[wanted], k, repeated)
         found += [(int(query), int(ids[wanted[b]]), int(total[b])) for b in best]
     return found
 
@@ -105,8 +108,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, slices: int = SLI
     ``rank`` from 1, ``vec_id``, ``score``; ties go to the smaller id.  A
     query's own id is no candidate.  Vectors that are null, empty or hold a
     null or non-finite component take no part; vectors of other lengths than
-    the query's are not compared with it.  Rows that repeat an id count once
-    in each of their blocks and once in the result.
+    the query's are not compared with it.  Rows that repeat an id count as one
+    match, with the best of their scores.
     """
     blocks = written(in_blocks(whole_components(vectors, id_col, vector_col).withColumn("cutoff", F.lit(0.0)))
                      .withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(COPIES_OF_QUERIES))), "vectors")
@@ -122,11 +125,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, slices: int = SLI
 
     def ranked(found: DataFrame) -> DataFrame:
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
-    local = ranked(search(asked.withColumn("cutoff", F.lit(float("-inf"))), True).distinct())
+    local = ranked(search(asked.withColumn("cutoff", F.lit(float("-inf"))), True))
     cutoffs = (local.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").cast("double").alias("cutoff"))
                .where(F.col("n") == k).drop("n"))
     bounded = (asked.join(cutoffs, asked.id == cutoffs.query_id, "left")
                .select("id", "vector", F.coalesce("cutoff", F.lit(float("-inf"))).alias("cutoff")))
-    return ranked(search(bounded, False).distinct()).select("query_id", "rank", "vec_id", "score")
+    return ranked(search(bounded, False)).select("query_id", "rank", "vec_id", "score")

@@ -58,3 +58,10 @@ def test_best_matches_are_exact(spark):
     assert [(r.vec_id, r.rank) for r in found if r.query_id == 405] == [(406, 1)]
     assert {r.query_id for r in found} == {*range(0, 330, 10), 405}
     assert top_k(table.limit(0), table).count() == 0
+
+
+def test_repeated_ids_leave_room_for_other_matches(spark):
+    rows = [(1, [9.0, 9.0])] * 12 + [(1, [8.0, 8.0])] + [(n, [float(n), 1.0]) for n in range(2, 14)] + [(100, [1.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    found = top_k(table, table.where("vec_id = 100"), k=10).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [1, *range(13, 4, -1)] and found[0].score == 18 * 1024 ** 2

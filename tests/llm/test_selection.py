@@ -151,4 +151,6 @@ def test_licenses_match_a_direct_search(spark, odd_docs, no_docs):
     assert "mit-notice" in found[8].labels and "lgpl-notice" in found[6].labels and found[6].score == 1
     assert not set(NOTICES.values()) & set(found[3].labels.split(","))
     assert scan_licenses(docs.union(docs.where("doc_id = 3"))).count() == len(texts) + 2
+    repeated = spark.createDataFrame([(1, "free of " * 9), (2, "rights reserved and " * 20)], "doc_id long, text string")
+    assert [(r.labels, r.score < 0.6) for r in scan_licenses(repeated).collect()] == [("", True)] * 2
     assert scan_licenses(odd_docs).count() == odd_docs.count() and scan_licenses(no_docs).count() == 0
