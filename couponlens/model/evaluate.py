@@ -50,13 +50,17 @@ def exact_auc(scored: DataFrame, score: str = "use_prob", label: str = "label")
 
 
 def exact_auc_by(scored: DataFrame, key: str, score: str = "use_prob", label: str = "label") -> DataFrame:
-    """``key, auc``: the exact AUC of the rows of each key; NULL where a class is empty.
+    """``key, auc``: the exact AUC of the rows of each key; NULL where a class is empty."""
+    return counted_auc_by(scored.groupBy(key, F.col(score).alias("score")).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")), key)
+
+
+def counted_auc_by(counts: DataFrame, key: str) -> DataFrame:
+    """The same from one row for each key and ``score``, with its rows of label 1 (``pos``) and 0 (``neg``).
 
     One running total over all keys serves every key: the negatives of earlier
     keys are taken off again.  Pairs are counted in whole numbers.
     """
-    counts = scored.groupBy(key, F.col(score).alias("score")).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
     ordered = running_total_before(counts.withColumn("_at", F.struct(key, "score")), "_at", "neg", "neg_below")
     positives = F.col("pos").cast("decimal(19,0)")
     totals = ordered.groupBy(key).agg(

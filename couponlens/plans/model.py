@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from couponlens.functions import REDEMPTION_WINDOW_DAYS, month_text
 from couponlens.model import evaluate as ev
 from couponlens.model import features as feat
+from couponlens.model.counted import fit_counted
 from couponlens.model.features import feature_array
 from couponlens.model.fit import coefficient_table, coefficients, fit_model, score
 from couponlens.model.persist import load_model, save_model
@@ -159,25 +160,29 @@ def redemption_backtest(spark: SparkSession, root: str) -> DataFrame:
     stops that many days before the month.  Months whose training rows lack one
     of the labels have no row.
     """
-    rows = _written(_features(spark, root).withColumn("month", month_text("received_on")))
-    day, first = F.unix_date("received_on"), F.unix_date(F.trunc("received_on", "month"))
-    # one row per calendar day with receipts
-    days = (rows.groupBy("month", first.alias("first"), day.alias("day"))
-            .agg(F.count("*").alias("n"), F.sum("label").alias("ones")).collect())
-    fitted = []
-    for month, start in sorted({(d.month, d.first) for d in days}):
-        known = [d for d in days if d.day < start - REDEMPTION_WINDOW_DAYS]
-        count, ones = sum(d.n for d in known), sum(d.ones for d in known)
-        if 0 < ones < count:
-            weights = coefficients(fit_model(rows.where(day < start - REDEMPTION_WINDOW_DAYS)))
-            fitted.append((month, count, *(weights[term] for term in ("intercept", *FEATURES))))
+    checkpoint_root(spark)
+    day = F.unix_date("received_on")
+    counts = _features(spark, root).groupBy(month_text("received_on").alias("month"), day.alias("day"), *FEATURES).agg(
+        F.count_if(F.col("label") == 1).alias("ones"), F.count_if(F.col("label") != 1).alias("zeros")).checkpoint()
+    first = F.unix_date(F.to_date(F.concat("month", F.lit("-01"))))
+    months = counts.select(F.col("month").alias("tested"), first.alias("first")).distinct()
+    # one row for each month of the calendar
+    known = (counts.join(F.broadcast(months), F.col("day") < F.col("first") - REDEMPTION_WINDOW_DAYS)
+             .groupBy("tested", *FEATURES).agg(F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros")).checkpoint())
+    size = {r.tested: r.ones + r.zeros for r in known.groupBy("tested").agg(F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros"))
+            .where("ones > 0 and zeros > 0").collect()}
+    weights = fit_counted(known.where(F.col("tested").isin(list(size))), "tested", FEATURES)
+    fitted = [(month, size[month], *terms.values()) for month, terms in weights.items()]
     terms = {term: f"_{term}" for term in ("intercept", *FEATURES)}
     models = spark.createDataFrame(fitted, "month string, train_rows long, "
                                    + ", ".join(f"{name} double" for name in terms.values()))
-    scored = score(rows.join(F.broadcast(models), "month"), {term: F.col(name) for term, name in terms.items()})
+    scored = score(counts.join(F.broadcast(models), "month"), {term: F.col(name) for term, name in terms.items()})
+    receipts = F.col("ones") + F.col("zeros")
     totals = scored.groupBy("month", "train_rows").agg(
-        F.count("*").alias("receipts"), F.sum("label").alias("redeemed"), F.avg("use_prob").alias("mean_prob"))
-    return totals.join(ev.exact_auc_by(scored, "month"), "month").select(
+        F.sum(receipts).alias("receipts"), F.sum("ones").alias("redeemed"),
+        (F.sum(receipts * F.col("use_prob")) / F.sum(receipts)).alias("mean_prob"))
+    by_score = scored.groupBy("month", F.col("use_prob").alias("score")).agg(F.sum("ones").alias("pos"), F.sum("zeros").alias("neg"))
+    return totals.join(ev.counted_auc_by(by_score, "month"), "month").select(
         "month", "train_rows", "receipts", "redeemed", "mean_prob", "auc")
 
 
