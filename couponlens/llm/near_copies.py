@@ -4,10 +4,12 @@ Each document gets one MinHash signature for each tree of an LSH forest.  A
 tree is the sorted prefix trie of its signatures: documents below the same
 node share that prefix.  Matching starts at full depth and the prefix is
 shortened until a pair at the threshold meets in some tree with the asked
-probability.  Documents that meet, directly or through others, form a
-candidate group, and within it every pair is compared exactly.  Large groups
-are compared block by block, in many tasks; pairs themselves are never written,
-only each document's number of links and the links that hold a group together.
+probability.  That depth follows from the threshold and the number of trees,
+so it is the same for all documents.  Documents are dealt to small blocks, next
+to the smallest document that they meet, and two blocks are compared exactly if
+some node holds documents of both.  Large groups thus spread over many tasks;
+pairs themselves are never written, only each document's number of links and
+the links that hold a class together.
 """
 
 from __future__ import annotations
@@ -25,8 +27,8 @@ from couponlens.llm.common import batch_of, without, written
 
 SHINGLE_WORDS, THRESHOLD = 5, 0.8
 TREES, FULL_DEPTH, RECALL = 32, 12, 0.999
-#: Characters of text and documents in one block of a candidate group.
-BLOCK_CHARS, BLOCK_DOCUMENTS = 4_000_000, 1_000
+#: Characters of text and documents in one block.
+BLOCK_CHARS, BLOCK_DOCUMENTS = 4_000_000, 256
 MOST_KEPT_WORDS = 400_000
 
 
@@ -186,7 +188,7 @@ def _compared(words: int, threshold: float):
         rows = [(i, *held[i]) for i in sorted(held)]
         ids, sides, copies, sets = zip(*rows)
         return batch_of(compare(np.array(ids), np.array(sides), np.array(copies), sets, threshold,
-                                two_blocks=key[1] != key[2]), COMPARED)
+                                two_blocks=key[0] != key[1]), COMPARED)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, held = None, {}
@@ -202,6 +204,35 @@ def _compared(words: int, threshold: float):
     return run
 
 
+def in_blocks(texts: DataFrame, block_chars: int, block_documents: int) -> DataFrame:
+    """Documents that share a node with others: ``id``, ``copies``, their shared ``nodes`` and a ``block``.
+
+    Those with the same smallest neighbour share a block, or several where they are many.
+    """
+    under = texts.select("id", "copies", "chars", F.explode("nodes").alias("node"))
+    shared = under.groupBy("node").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    met = written(under.join(shared, "node").groupBy("id").agg(
+        F.max("copies").alias("copies"), F.max("chars").alias("chars"), F.min("first").alias("nearest"),
+        F.collect_set("node").alias("nodes")), "met")
+    parts = met.groupBy("nearest").agg(F.greatest(
+        F.lit(1), F.ceil(F.sum("chars") / block_chars), F.ceil(F.count("*") / block_documents)).alias("parts"))
+    return written(met.join(parts, "nearest").select(
+        "id", "copies", "nodes", F.xxhash64("nearest", F.pmod(F.xxhash64("id"), "parts")).alias("block")), "blocks")
+
+
+def meetings(blocks: DataFrame) -> DataFrame:
+    """Which blocks to compare: ``low`` and ``high``, once for each ``block`` of the two with its ``side``.
+
+    A block of several documents also meets itself.
+    """
+    reached = blocks.select("block", F.explode("nodes").alias("node")).distinct()
+    two = (reached.toDF("low", "node").join(reached.toDF("high", "node"), "node").where("low < high")
+           .select("low", "high").distinct())
+    own = blocks.groupBy("block").count().where("count > 1")
+    return two.select("low", "high", F.posexplode(F.array("low", "high")).alias("side", "block")).union(
+        own.select("block", "block", F.lit(0), "block"))
+
+
 def near_copies(docs: DataFrame, threshold: float = THRESHOLD, words: int = SHINGLE_WORDS,
                 trees: int = TREES, recall: float = RECALL, block_chars: int = BLOCK_CHARS,
                 block_documents: int = BLOCK_DOCUMENTS, id_col: str = "doc_id",
@@ -220,22 +251,12 @@ def near_copies(docs: DataFrame, threshold: float = THRESHOLD, words: int = SHIN
     texts = written(signed.groupBy("same").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.min_by("nodes", "id").alias("nodes"),
         F.min_by("chars", "id").alias("chars")), "texts")
-    under = texts.where("id is not null").select("id", F.explode("nodes").alias("node"))
-    shared = under.groupBy("node").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    groups = components(under.join(shared, "node").select(F.col("id").alias("a"), F.col("first").alias("b")))
-    members = texts.select("id", "copies", "chars").join(groups, "id")
-    blocks = members.groupBy("component").agg(F.greatest(
-        F.lit(1), F.ceil(F.sum("chars") / block_chars), F.ceil(F.count("*") / block_documents)).alias("blocks"))
-    # every block meets itself and every other one once
-    placed = (members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-              .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-              .select("id", "component", F.least("block", "other").alias("low"),
-                      F.greatest("block", "other").alias("high"),
-                      (F.col("block") > F.col("other")).cast("int").alias("side"), "copies"))
+    blocks = in_blocks(texts.where("id is not null"), block_chars, block_documents)
     compared = written(
-        placed.join(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), "id")
-        .select("component", "low", "high", "id", "side", "copies", "text")
-        .repartition("component", "low", "high").sortWithinPartitions("component", "low", "high")
+        blocks.select("id", "block", "copies").join(meetings(blocks), "block")
+        .join(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), "id")
+        .select("low", "high", "id", "side", "copies", "text")
+        .repartition("low", "high").sortWithinPartitions("low", "high")
         .mapInArrow(_compared(words, threshold), "id long, hub long, links long"), "compared")
     classes = components(compared.select(F.col("id").alias("a"), F.col("hub").alias("b")))
     links = compared.groupBy("id").agg(F.sum("links").alias("links"))
