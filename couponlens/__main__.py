@@ -1,8 +1,8 @@
 """Command line: ``python -m couponlens <job> [options]``.
 
 Jobs: coupon_usage, merchant_consumption, coupon_period_distribution,
-merchant_positive_ratio, predict_redemption, fit_model, score_receipts,
-ingest_export, data_quality.
+merchant_positive_ratio, predict_redemption, fit_model, select_model,
+score_receipts, ingest_export, data_quality.
 Streams: coupon_usage_stream, merchant_consumption_stream,
 coupon_period_counts_stream, daily_redemptions_stream,
 windowed_redemptions_stream, scoring_stream, landed_receipts_stream,
@@ -53,6 +53,10 @@ def _parser() -> argparse.ArgumentParser:
     j.add_argument("offline")
     j.add_argument("model")
     j.add_argument("--format", default="csv", choices=["csv", "parquet"])
+    j = sub.add_parser("select_model")
+    for name in ("offline", "scoring", "online", "output"):
+        j.add_argument(name)
+    j.add_argument("--format", default="csv", choices=["csv", "parquet"])
     j = sub.add_parser("score_receipts")
     j.add_argument("model")
     j.add_argument("scoring")
@@ -124,6 +128,8 @@ def main(argv: list[str] | None = None) -> None:
                                     args.seed)
     elif args.job == "fit_model":
         jobs.fit_model_job(spark, args.offline, args.model, args.format)
+    elif args.job == "select_model":
+        jobs.select_model_job(spark, args.offline, args.scoring, args.online, args.output, args.format)
     elif args.job == "score_receipts":
         jobs.score_receipts_job(spark, args.model, args.scoring, args.output, args.format,
                                 not args.many_files)

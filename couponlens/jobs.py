@@ -23,8 +23,10 @@ from couponlens.model.split import keyed_split
 from couponlens.operators import consumption as cons
 from couponlens.operators import receipts as rec
 from couponlens.operators.ranking import as_text, sort_by_id, sort_by_measure
+from couponlens.plans.history import choose_model, history_features
 from couponlens.plans.model import PREDICTION_COLUMNS, fit_random_split, predictions_for
 from couponlens.plans.quality import bad_rows, table_report
+from couponlens.schemas import PREDICTION_HEADER
 from couponlens.sinks.text import write_predictions, write_report, write_tsv
 from couponlens.sources.csv_logs import read_offline_csv, read_scoring_csv
 from couponlens.sources.export_lines import parse_lines, read_export_folder, read_online_text, reject_lines
@@ -32,10 +34,6 @@ from couponlens.sources.merchant_table import read_merchant_table
 
 SHOW = 10
 
-# Header of the prediction file, in the source exports' spelling.
-PREDICTION_HEADER = ("User_id", "Merchant_id", "Coupon_id", "Date_received", "use_prob",
-                     "prediction")
-
 
 def _online(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     return spark.read.parquet(path) if fmt == "parquet" else read_online_text(spark, path)
@@ -133,6 +131,16 @@ def fit_model_job(spark: SparkSession, offline_source: str, model_path: str, fmt
     save_model(spark, fit_model(split.where(F.col("side") == "train")), model_path)
 
 
+def select_model_job(spark: SparkSession, offline_source: str, scoring_source: str, online_source: str, output: str,
+                     fmt: str = "csv") -> DataFrame:
+    """Chooses features and penalty on the latest month; saves that model and its predictions below ``output``."""
+    receipts = history_features(_offline(spark, offline_source, fmt), _scoring(spark, scoring_source, fmt),
+                                _online(spark, online_source, fmt))
+    candidates = choose_model(receipts, output)
+    candidates.show(truncate=False)
+    return candidates
+
+
 def score_receipts_job(spark: SparkSession, model_path: str, scoring_source: str, output: str,
                        fmt: str = "csv", single_file: bool = True) -> None:
     """Scores receipts with a saved model; writes the prediction file, replacing an older one."""

@@ -11,6 +11,7 @@ from couponlens.functions import month_text, parse_day, ratio
 from couponlens.model.counted import fit_counted
 from couponlens.operators.day_summaries import daily_users, distinct_users
 from couponlens.operators.influence import influence
+from couponlens.plans.offline import related_merchants
 from couponlens.session import checkpoint_root, scratch_dir
 from couponlens.sources.tables import read_offline_log
 
@@ -45,6 +46,23 @@ def merchant_influence(spark: SparkSession, root: str) -> DataFrame:
     return customers.join(influence(bought, "user_id", "merchant_id", "used_on"), "merchant_id")
 
 
+def shop_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For every customer, up to ``k`` shops that are new to them and related to those they buy from.
+
+    A shop's score adds up its similarity to each of the customer's shops that list it as related.
+    """
+    own = purchases(spark, root).select("user_id", "merchant_id").distinct()
+    listed = own.join(related_merchants(spark, root), "merchant_id").select(
+        "user_id", F.col("related_merchant_id").alias("merchant_id"), "similarity")
+    # the customer's own shops come along without a similarity, so that one grouping finds and drops them
+    scored = (listed.union(own.withColumn("similarity", F.lit(None).cast("double"))).groupBy("user_id", "merchant_id")
+              .agg(F.round(F.sum("similarity"), 9).alias("score"), F.count("similarity").alias("because_of"),
+                   F.count("*").alias("n")).where("n = because_of"))
+    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "merchant_id")
+    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("user_id", "rank", "merchant_id", "score", "because_of"))
+
+
 def monthly_customers(spark: SparkSession, root: str) -> DataFrame:
     """Customers counted by what was known before each month and what they did then.
 

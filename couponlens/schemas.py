@@ -89,3 +89,7 @@ MERCHANT_TABLE_SCHEMA = T.StructType([
 
 # The three model features, in vector order.
 FEATURES = ("discount_rate", "distance", "receive_weekday")
+
+# Header of the prediction file, in the source exports' spelling.
+PREDICTION_HEADER = ("User_id", "Merchant_id", "Coupon_id", "Date_received", "use_prob",
+                     "prediction")

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import pytest
 
-from couponlens.plans import approx, history, landings, lines, model, offline, online, quality, redemption
+from couponlens.plans import approx, customers, history, landings, lines, model, offline, online, quality, redemption
 from couponlens.plans.oracle import oracle_queries
 from datafolders import data_dir
 from rowcompare import assert_same_rows
 
-MODULES = (online, offline, lines, model, approx, quality, history, landings, redemption)
+MODULES = (online, offline, lines, model, approx, quality, history, landings, redemption, customers)
 SQL = oracle_queries()
 
 
