@@ -2,8 +2,8 @@
 
 The model is MLlib's binomial ``LogisticRegression`` with an intercept, an
 L2 penalty of 0.01 on standardised coefficients and at most 50 iterations.
-MLlib computes each loss and gradient as a distributed tree aggregation,
-so only four numbers per iteration travel to the driver.
+The features take few distinct values, so receipts are counted by them first:
+the log is read once, and the iterations run over the counts.
 
 Scoring with a fitted model is a plain column expression
 (:func:`score_columns`): the margin is the intercept plus the coefficients
@@ -33,18 +33,21 @@ def fit_model(train: DataFrame, max_iter: int = MAX_ITER, reg: float = REG_PARAM
               elastic_net: float = 0.0) -> LogisticRegressionModel:
     """Fits the model on rows carrying ``label`` and the three features.
 
-    The assembled training rows are cached for the iterations and released
-    afterwards.  Each iteration is one pass over them, so they are spread
-    evenly over the cluster first.
+    Equal rows become one row weighted by their number, cached for the
+    iterations and released afterwards.
     """
-    rows = assemble(train.select(F.col("label").cast("double").alias("label"), *FEATURES)).select(
-        "label", "features")
-    slots = train.sparkSession.sparkContext.defaultParallelism
-    rows = rows.repartition(slots).persist()
+    equal = train.groupBy(F.col("label").cast("double").alias("label"), *FEATURES).agg(
+        F.count("*").cast("double").alias("weight"))
+    rows = assemble(equal).select("label", "features", "weight").persist()
     try:
-        lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=max_iter,
-                                regParam=reg, elasticNetParam=elastic_net, standardization=True,
-                                fitIntercept=True, family="binomial")
+        n, squares = rows.agg(F.sum("weight"), F.sum(F.col("weight") ** 2)).first()
+        # MLlib's variance of weighted rows divides by n - squares / n, that of single rows by n - 1
+        ratio = (n - squares / n) / (n - 1) if n and n > 1 else 1.0
+        flat, square = reg * elastic_net * ratio ** 0.5, reg * (1 - elastic_net) * ratio
+        lr = LogisticRegression(labelCol="label", featuresCol="features", weightCol="weight", maxIter=max_iter,
+                                regParam=flat + square, elasticNetParam=flat / (flat + square) if flat else 0.0,
+                                standardization=True, fitIntercept=True, family="binomial")
+        print("PARTS", rows.rdd.getNumPartitions(), rows.count())
         return lr.fit(rows)
     finally:
         rows.unpersist()

@@ -10,6 +10,8 @@ what has landed and stops, otherwise the job keeps polling.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,11 +21,13 @@ from couponlens.model.features import scoring_features
 from couponlens.model.fit import score_columns
 from couponlens.operators import consumption as cons
 from couponlens.operators import receipts as rec
-from couponlens.sinks.changes import claim, write_batch
+from couponlens.sinks.changes import claim, gather, write_batch
 from couponlens.sources.export_lines import number_lines, parse_lines, reject_lines
 
 PREDICTION_COLUMNS = ("user_id", "merchant_id", "coupon_id", "date_received", "use_prob",
                       "prediction")
+#: Micro-batches after which the rows still valid are gathered, so that readers skip older ones.
+GATHER_EVERY = 64
 
 
 def _start(writer, available_now: bool) -> StreamingQuery:
@@ -32,7 +36,7 @@ def _start(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def keyed_state_to_table(counts: DataFrame, table: str, checkpoint: str,
+def keyed_state_to_table(counts: DataFrame, keys: Sequence[str], table: str, checkpoint: str,
                          available_now: bool = True, name: str | None = None) -> StreamingQuery:
     """Runs a streaming aggregation, adding the rows that each micro-batch changed to ``table``.
 
@@ -40,6 +44,8 @@ def keyed_state_to_table(counts: DataFrame, table: str, checkpoint: str,
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         claim(batch.sparkSession, table)
+        if batch_id and batch_id % GATHER_EVERY == 0:
+            gather(batch.sparkSession, table, keys, batch_id)
         write_batch(batch, table, batch_id)
 
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
@@ -52,14 +58,14 @@ def keyed_state_to_table(counts: DataFrame, table: str, checkpoint: str,
 def coupon_usage_stream(online: DataFrame, table: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Keeps ``(coupon_id, uses)`` of the arriving online rows in ``table``."""
-    return keyed_state_to_table(cons.coupon_usage(online), table, checkpoint,
+    return keyed_state_to_table(cons.coupon_usage(online), ["coupon_id"], table, checkpoint,
                                 available_now, "coupon_usage")
 
 
 def merchant_consumption_stream(online: DataFrame, table: str, checkpoint: str,
                                 available_now: bool = True) -> StreamingQuery:
     """Keeps per-merchant negative, normal and positive counts in ``table``."""
-    return keyed_state_to_table(cons.merchant_consumption(online), table,
+    return keyed_state_to_table(cons.merchant_consumption(online), ["merchant_id"], table,
                                 checkpoint, available_now, "merchant_consumption")
 
 
@@ -67,7 +73,7 @@ def coupon_period_counts_stream(offline: DataFrame, table: str, checkpoint: str,
                                 available_now: bool = True) -> StreamingQuery:
     """Keeps early, mid, late and total redemptions per coupon in ``table``."""
     redeemed = rec.redeemed_rows(offline.select("coupon_id", "date"))
-    return keyed_state_to_table(rec.period_counts(redeemed), table, checkpoint,
+    return keyed_state_to_table(rec.period_counts(redeemed), ["coupon_id"], table, checkpoint,
                                 available_now, "coupon_period_counts")
 
 
@@ -87,7 +93,7 @@ def daily_redemptions_stream(online: DataFrame, table: str, checkpoint: str,
     """
     per_coupon = (_used_day_rows(online.select("coupon_id", "date"))
                   .groupBy("used_on", "coupon_id").agg(F.count(F.lit(1)).alias("redemptions")))
-    return keyed_state_to_table(per_coupon, table, checkpoint,
+    return keyed_state_to_table(per_coupon, ["used_on", "coupon_id"], table, checkpoint,
                                 available_now, "daily_redemptions")
 
 

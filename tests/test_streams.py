@@ -13,6 +13,7 @@ from couponlens import streaming as st
 from couponlens.__main__ import main
 from couponlens.schemas import LANDINGS_SCHEMA, ONLINE_SCHEMA
 from couponlens.sinks.changes import read_latest
+from couponlens.streaming import jobs
 
 
 def _land(spark, folder, name, coupons):
@@ -39,6 +40,16 @@ def test_a_replayed_batch_changes_nothing(spark, scratch):
     assert _run(spark, scratch) == {"c1": 2, "c2": 2, "c3": 1}
 
 
+def test_readers_skip_batches_whose_rows_were_gathered(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "GATHER_EVERY", 2)
+    for name, coupons in (("a", ["c1", "c2"]), ("b", ["c1"]), ("c", ["c3"]), ("d", ["c3", "c2"])):
+        _land(spark, scratch, name, coupons)
+        found = _run(spark, scratch)
+    assert found == {"c1": 2, "c2": 2, "c3": 2}
+    files = read_latest(spark, f"{scratch}/table", ["coupon_id"]).inputFiles()
+    assert {f.split("/table/")[1].split("/part-")[0] for f in files} == {"_gathered/before=2", "batch_id=2", "batch_id=3"}
+
+
 def test_a_new_checkpoint_needs_a_new_table(spark, scratch):
     _land(spark, scratch, "a", ["c1", "c2"])
     before = _run(spark, scratch)
