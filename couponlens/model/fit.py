@@ -47,7 +47,6 @@ def fit_model(train: DataFrame, max_iter: int = MAX_ITER, reg: float = REG_PARAM
         lr = LogisticRegression(labelCol="label", featuresCol="features", weightCol="weight", maxIter=max_iter,
                                 regParam=flat + square, elasticNetParam=flat / (flat + square) if flat else 0.0,
                                 standardization=True, fitIntercept=True, family="binomial")
-        print("PARTS", rows.rdd.getNumPartitions(), rows.count())
         return lr.fit(rows)
     finally:
         rows.unpersist()

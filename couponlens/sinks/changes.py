@@ -71,9 +71,11 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str], below: int
 def gather(spark: SparkSession, path: str, keys: Sequence[str], before: int) -> None:
     """Writes the newest row of each key of the batches before ``before`` to one folder.
 
-    Readers use it once it is complete.  Gathering again after a stop replaces it.
+    Readers use it once it is complete.  Gathering again after a stop replaces what was not completed.
     """
-    place = f"{BEFORE}={before}"
-    read_latest(spark, path, keys, before).write.mode("overwrite").parquet(os.path.join(path, GATHERED, place))
-    spark.createDataFrame([(before,)], f"{BEFORE} INT").coalesce(1).write.mode("overwrite").parquet(
-        os.path.join(path, FINISHED, str(before)))
+    if last_gathered(spark, path) == before:
+        return
+    read_latest(spark, path, keys, before).write.mode("overwrite").parquet(
+        os.path.join(path, GATHERED, f"{BEFORE}={before}"))
+    spark.createDataFrame([(before,)], f"{BEFORE} INT").coalesce(1).write.mode("append").parquet(
+        os.path.join(path, FINISHED))

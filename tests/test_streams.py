@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from couponlens import streaming as st
 from couponlens.__main__ import main
 from couponlens.schemas import LANDINGS_SCHEMA, ONLINE_SCHEMA
-from couponlens.sinks.changes import read_latest
+from couponlens.sinks.changes import read_latest, write_batch
 from couponlens.streaming import jobs
 
 
@@ -46,8 +46,9 @@ def test_readers_skip_batches_whose_rows_were_gathered(spark, scratch, monkeypat
         _land(spark, scratch, name, coupons)
         found = _run(spark, scratch)
     assert found == {"c1": 2, "c2": 2, "c3": 2}
-    files = read_latest(spark, f"{scratch}/table", ["coupon_id"]).inputFiles()
-    assert {f.split("/table/")[1].split("/part-")[0] for f in files} == {"_gathered/before=2", "batch_id=2", "batch_id=3"}
+    for batch_id in (0, 1):  # a made-up row shows whether older batches are still read
+        write_batch(spark.createDataFrame([("c9", 9)], "coupon_id string, uses long"), f"{scratch}/table", batch_id)
+    assert {r.coupon_id: r.uses for r in read_latest(spark, f"{scratch}/table", ["coupon_id"]).collect()} == found
 
 
 def test_a_new_checkpoint_needs_a_new_table(spark, scratch):
