@@ -1,19 +1,23 @@
-"""License phrases and notices in documents, found by votes for diagonals.
+"""License phrases, notices and whole license texts in documents, found by votes for diagonals.
 
 Every pair of adjacent words in a document is looked up, by hash, among the
 word pairs of the templates.  A hit votes for the place in the document where
 the template would start, its diagonal.  A whole copy puts all its votes on one
 diagonal; words added or left out move later votes to a neighbouring one, so
-neighbouring diagonals are merged before the span is judged: enough different
-places of the template must have been found in it.  Only built-in column
-expressions are used.
+each diagonal is judged together with its neighbours.  A span counts if enough
+different places of the template are in it, each with its own words and near
+its own place.  Only built-in column expressions are used.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from couponlens.llm.license_texts import TEXTS
+
 #: Phrases whose every place is counted, with their labels.
 PHRASES = {
     "gnu general public license": "gpl",
@@ -32,23 +36,32 @@ NOTICES = {
     "creative commons attribution": "creative-commons-notice",
     "all rights reserved": "rights-reserved",
 }
-#: Share of a notice's word pairs that a span must hold, and words it may shift by.
+NOTICES |= {text: f"spdx:{name}" for name, text in TEXTS.items()}
+#: Share of a notice's word pairs that a span must hold, and words it may shift by to either side.
 COVERAGE, SHIFT = 0.75, 2
+#: Templates of more word pairs than this may shift by four times as much.
+SHORT = 64
 
 WORDS = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def words_of(template: str) -> list[str]:
+    """The words of a template, as those of documents are taken."""
+    words = re.findall(WORDS, template.translate(str.maketrans(UPPER, LOWER)))
+    if len(words) < 2:
+        raise ValueError(f"a template needs at least two words: {template!r}")
+    return words
+
+
 def template_pairs(spark, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
     """Every word pair of every template with its place; as large as the templates."""
-    rows = []
+    rows, number = [], 0
     for base, templates in ((True, phrases), (False, notices)):
         for text, label in templates.items():
-            words = text.split()
-            if not 2 <= len(words) <= 64:
-                raise ValueError(f"a template needs 2 to 64 words: {text!r}")
-            rows += [(" ".join(words[n:n + 2]), n, text, label, base, len(words) - 1) for n in range(len(words) - 1)]
-    return (spark.createDataFrame(rows, "t_pair string, t_place int, template string, label string, base boolean, pairs int")
+            words, number = words_of(text), number + 1
+            rows += [(" ".join(words[n:n + 2]), n, number, label, base, len(words) - 1) for n in range(len(words) - 1)]
+    return (spark.createDataFrame(rows, "t_pair string, t_place int, template int, label string, base boolean, pairs int")
             .withColumn("t_hash", F.xxhash64("t_pair")))
 
 
@@ -77,30 +90,29 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
              .where(F.col("pair").isNull() | F.col("template").isNotNull())
              .select(*document, "template", "label", "base", "pairs", "t_place", (F.col("place") - F.col("t_place")).alias("start"))
              .repartition("_id", "_text"))
+    # the places found on a diagonal, as bits of as many numbers as the longest template needs
+    masks = [f"places_{n}" for n in range(1 + max(len(words_of(t)) - 2 for t in [*phrases, *notices]) // 64)]
     diagonals = votes.groupBy(*document, "template", "label", "base", "pairs", "start").agg(
-        F.count("*").alias("votes"), F.bit_or(F.expr("shiftleft(1L, t_place)")).alias("places"))
-    along = Window.partitionBy(*document, "template").orderBy("start")
-    merged = (diagonals.withColumn("_new", (F.col("start") - F.lag("start").over(along) > shift).cast("int"))
-              .withColumn("_span", F.sum(F.coalesce("_new", F.lit(0))).over(along)))
+        F.count("*").alias("votes"),
+        *(F.bit_or(F.when(F.expr(f"t_place div 64 = {n}"), F.expr("shiftleft(1L, t_place % 64)"))).alias(mask)
+          for n, mask in enumerate(masks)))
+    near = (Window.partitionBy(*document, "template")
+            .orderBy(F.col("start") * F.when(F.col("pairs") > SHORT, 1).otherwise(4)).rangeBetween(-4 * shift, 4 * shift))
+    found_places = sum(F.coalesce(F.bit_count(F.bit_or(mask).over(near)), F.lit(0)) for mask in masks)
     # rows that repeat a document vote together, so votes count by the document's own rows
     rows = F.max(F.when(F.col("template").isNull(), F.col("votes"))).over(Window.partitionBy(*document))
-    spans = (merged.withColumn("_rows", rows).withColumn("_share", F.col("votes") / F.col("_rows") / F.col("pairs"))
-             .groupBy(*document, "_rows", "template", "label", "base", "pairs", "_span")
-             # a place of the template counts once in a span, however often its words are repeated
-             .agg((F.bit_count(F.bit_or("places")) / F.col("pairs")).alias("share"),
-                  F.count(F.when(F.col("_share") >= 1, 1)).alias("whole"),
-                  F.min(F.when(F.col("_share") >= 1, F.col("start"))).alias("first"),
-                  F.max(F.when(F.col("_share") >= 1, F.col("start"))).alias("last")))
-    is_phrase = F.col("base") & (F.col("whole") > 0)
+    spans = (diagonals.withColumn("share", found_places / F.col("pairs")).withColumn("_rows", rows)
+             .withColumn("whole", F.col("votes") >= F.col("_rows") * F.col("pairs")))
+    is_phrase = F.col("base") & F.col("whole")
     is_notice = ~F.col("base") & (F.col("share") >= coverage)
 
     def labels(kept):
         return F.concat_ws(",", F.array_sort(F.collect_set(F.when(kept, F.col("label")))))
 
     found = spans.groupBy(*document, "_rows").agg(
-        F.coalesce(F.sum(F.when(is_phrase, F.col("whole"))), F.lit(0)).alias("n_base"),
-        F.min(F.when(is_phrase, F.col("first"))).cast("long").alias("first_word"),
-        F.max(F.when(is_phrase, F.col("last"))).cast("long").alias("last_word"),
+        F.count(F.when(is_phrase, 1)).alias("n_base"),
+        F.min(F.when(is_phrase, F.col("start"))).cast("long").alias("first_word"),
+        F.max(F.when(is_phrase, F.col("start"))).cast("long").alias("last_word"),
         labels(is_phrase).alias("base_labels"), labels(is_phrase | is_notice).alias("labels"),
         F.coalesce(F.max("share"), F.lit(0.0)).alias("score"))
     return (found.withColumn("_row", F.explode(F.expr("array_repeat(0, int(_rows))")))

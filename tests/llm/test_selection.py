@@ -7,7 +7,8 @@ import re
 from collections import Counter, defaultdict
 
 from couponlens.llm import language, quality
-from couponlens.llm.licenses import NOTICES, PHRASES, scan_licenses
+from couponlens.llm.license_texts import TEXTS
+from couponlens.llm.licenses import COVERAGE, NOTICES, PHRASES, SHIFT, SHORT, scan_licenses, words_of
 from couponlens.llm.shards import deal, shard_documents
 
 WORDS = {"aa": "karo mito sela dunu beri tolo fani".split(), "bb": "schlat drumpf kront glims wrozt plenk".split()}
@@ -154,3 +155,39 @@ def test_licenses_match_a_direct_search(spark, odd_docs, no_docs):
     repeated = spark.createDataFrame([(1, "free of " * 9), (2, "rights reserved and " * 20)], "doc_id long, text string")
     assert [(r.labels, r.score < 0.6) for r in scan_licenses(repeated).collect()] == [("", True)] * 2
     assert scan_licenses(odd_docs).count() == odd_docs.count() and scan_licenses(no_docs).count() == 0
+
+
+def notices_by_hand(text: str) -> set[str]:
+    """Labels of notices, each place of a template looked for near where it would be."""
+    words, found, places = words_of(text), set(), defaultdict(list)
+    for n in range(len(words) - 1):
+        places[words[n], words[n + 1]].append(n)
+    for template, label in NOTICES.items():
+        parts = words_of(template)
+        pairs, reach = len(parts) - 1, SHIFT * (4 if len(parts) - 1 > SHORT else 1)
+        for start in range(-pairs, len(words)):
+            near = sum(any(abs(place - start - n) <= reach for place in places.get((parts[n], parts[n + 1]), ()))
+                       for n in range(pairs))
+            if near / pairs >= COVERAGE:
+                found.add(label)
+    return found
+
+
+def test_whole_licenses_are_found_with_changed_words(spark):
+    draw, texts, expected = random.Random(4), [], []
+    for name, text in TEXTS.items():  # made-up changes: words replaced, left out and added
+        words = text.split()
+        for _ in range(4):
+            words[draw.randrange(len(words))] = "changed"
+        del words[len(words) // 2]
+        words.insert(len(words) // 3, "two more")
+        texts.append("Some words before. " * 30 + " ".join(words) + " and after")
+        expected.append(f"spdx:{name}")
+    # the same words in another order are no license
+    texts += [" ".join(draw.sample(text.split(), len(text.split()))) for text in TEXTS.values()]
+    texts += [" ".join(TEXTS["MIT"].split()[:60]), "of the software and the use of the " * 200]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: set(r.labels.split(",")) - set(PHRASES.values()) - {""} for r in scan_licenses(docs).collect()}
+    assert found == {n: notices_by_hand(text) for n, text in enumerate(texts)}
+    for n in range(len(texts)):
+        assert {label for label in found[n] if label.startswith("spdx:")} == set(expected[n:n + 1])
