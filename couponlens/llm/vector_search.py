@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from couponlens.llm.common import batch_of, written
 
-SLICES, BLOCK_ROWS, COPIES_OF_QUERIES = 2, 1024, 64
+SLICES, BLOCK_ROWS = 2, 1024
+#: Vectors are searched in at least so many parts, and in more where a part would hold more blocks than this.
+LEAST_PARTS, PART_BLOCKS = 64, 256
 SCALE = 1024
 FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 BLOCKS = pa.schema([("width", pa.int32()), ("ids", pa.binary()), ("vectors", pa.binary()), ("cutoffs", pa.binary())])
@@ -101,6 +103,7 @@ def _searched(k: int, slices: int, first: bool):
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, slices: int = SLICES,
+          least_parts: int = LEAST_PARTS, part_blocks: int = PART_BLOCKS,
           id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The k vectors with the highest inner product for each query, exactly.
 
@@ -111,14 +114,15 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, slices: int = SLI
     the query's are not compared with it.  Rows that repeat an id count as one
     match, with the best of their scores.
     """
-    blocks = written(in_blocks(whole_components(vectors, id_col, vector_col).withColumn("cutoff", F.lit(0.0)))
-                     .withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(COPIES_OF_QUERIES))), "vectors")
+    packed_vectors = written(in_blocks(whole_components(vectors, id_col, vector_col).withColumn("cutoff", F.lit(0.0))), "vectors")
+    parts = max(least_parts, -(-packed_vectors.count() // part_blocks))
+    blocks = packed_vectors.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)))
     asked = whole_components(queries, id_col, vector_col).dropDuplicates(["id"])
 
     def search(asked: DataFrame, first: bool) -> DataFrame:
         # each block of queries goes to every part, where it meets the blocks of vectors once
         packed = in_blocks(asked).select("width", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), "cutoffs",
-                                         F.explode(F.expr(f"sequence(0L, {COPIES_OF_QUERIES - 1}L)")).alias("part"))
+                                         F.explode(F.expr(f"sequence(0L, {parts - 1}L)")).alias("part"))
         return (blocks.drop("cutoffs").join(packed, ["part", "width"])
                 .select("width", "ids", "vectors", "query_ids", "queries", "cutoffs")
                 .mapInArrow(_searched(k, slices, first), "query_id long, vec_id long, score long"))

@@ -57,6 +57,7 @@ def test_best_matches_are_exact(spark):
         assert own == [(rank, n, -score) for rank, (score, n) in enumerate(scores, 1)]
     assert [(r.vec_id, r.rank) for r in found if r.query_id == 405] == [(406, 1)]
     assert {r.query_id for r in found} == {*range(0, 330, 10), 405}
+    assert sorted(top_k(table, table.where("vec_id % 10 = 0 or vec_id = 405"), least_parts=1, part_blocks=1).collect()) == sorted(found)
     assert top_k(table.limit(0), table).count() == 0
 
 
