@@ -6,23 +6,22 @@ not count, so a result is final as soon as no row that counts can still come.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from couponlens.functions import REDEMPTION_WINDOW_DAYS, is_present, parse_day
 from couponlens.operators.sketches import approx_distinct
+from couponlens.sinks.changes import BATCH, claim, write_batch
 from couponlens.streaming.jobs import _start
 
 #: A receipt or use counts when it lands so many days after its date or earlier.
 SHOP_DAYS_TO_LAND = 7
-HOUR_MS, DAY_MS = 3_600_000, 86_400_000
-
-STATE = "received array<int>, landed array<int>, copies array<int>, used array<int>, use_landed array<int>"
+KEYS = ("user_id", "merchant_id", "coupon_id")
+#: Rows carried from one micro-batch to the next: open receipts, and uses that may still find one.
+OPEN = "user_id long, merchant_id long, coupon_id string, kind string, day int, landed int, copies long"
 
 
 def midnight(day: Column) -> Column:
@@ -45,66 +44,65 @@ def set_aside_stream(landings: DataFrame, quarantine: str, checkpoint: str, avai
     return _start(writer, available_now)
 
 
-def label_receipts(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The receipts of one user, shop and coupon whose outcome is known by now.
+def outcomes(rows: DataFrame, today: int | None) -> DataFrame:
+    """Receipts and uses that count, each once for its day and landing day, with what is known of them ``today``.
 
-    The state holds open receipts, equal ones as a number of copies, and for each day of use the first landing day, as
-    long as a receipt that it belongs to can still land.  A key without either has no state.
+    ``label`` is 1 or 0 for receipts whose outcome is known, and ``known`` the landing day that settled it.  ``waits``
+    holds for receipts still open and for uses that a receipt still to land may belong to.
     """
-    receipts: dict[tuple[int, int], int] = {}
-    uses: dict[int, int] = {}
-    if state.exists:
-        received, landed, copies, used, use_landed = state.get
-        receipts, uses = dict(zip(zip(received, landed), copies)), dict(zip(used, use_landed))
-    for frame in frames:
-        frame = frame[frame["kind"].notna()]
-        for kind, day, landed in zip(frame["kind"], map(int, frame["day"]), map(int, frame["landed"])):
-            if kind == "receipt":
-                receipts[day, landed] = receipts.get((day, landed), 0) + 1
-            elif kind == "use":
-                uses[day] = min(landed, uses.get(day, landed))
-    today = (state.getCurrentWatermarkMs() + HOUR_MS) // DAY_MS  # the latest landing day of the batches before
-    last_landing = REDEMPTION_WINDOW_DAYS + SHOP_DAYS_TO_LAND
-    known, still_open = [], {}
-    for (day, landed), copies in receipts.items():
-        both = [max(landed, use_landed) for used, use_landed in uses.items() if 0 <= used - day <= REDEMPTION_WINDOW_DAYS]
-        if both:
-            known += [(day, 1, min(both))] * copies
-        elif today > day + last_landing:
-            known += [(day, 0, day + last_landing + 1)] * copies
-        else:
-            still_open[day, landed] = copies
-    uses = {used: landed for used, landed in uses.items() if today <= used + SHOP_DAYS_TO_LAND}
-    if still_open or uses:
-        state.update(([d for d, _ in still_open], [n for _, n in still_open], list(still_open.values()), list(uses), list(uses.values())))
-        wake = min([day + last_landing + 1 for day, _ in still_open] + [used + SHOP_DAYS_TO_LAND + 1 for used in uses])
-        state.setTimeoutTimestamp(int(wake) * DAY_MS - 2 * HOUR_MS)
-    elif state.exists:
-        state.remove()
-    if known:
-        found = pd.DataFrame(known, columns=["received", "label", "known"])
-        yield pd.DataFrame({"user_id": key[0], "merchant_id": key[1], "coupon_id": key[2], **found})
+    equal = rows.where("kind is not null").groupBy(*KEYS, "kind", "day", "landed").agg(F.sum("copies").alias("copies"))
+    # a key has few of these: days times the days that a row may take to land
+    event = F.struct("kind", "day", "landed", "copies")
+    by_key = equal.groupBy(*KEYS).agg(F.collect_list(event).alias("events"), F.collect_list(
+        F.when(F.col("kind") == "use", F.struct("day", "landed"))).alias("uses"))
+    found = by_key.select(*KEYS, "uses", F.explode("events").alias("event")).select(*KEYS, "uses", "event.*")
+    belongs = F.filter("uses", lambda use: (use.day - F.col("day")).between(0, REDEMPTION_WINDOW_DAYS))
+    used = F.when(F.col("kind") == "receipt", F.array_min(F.transform(belongs, lambda use: F.greatest(use.landed, F.col("landed")))))
+    last_landing = F.col("day") + REDEMPTION_WINDOW_DAYS + SHOP_DAYS_TO_LAND
+    unused = (F.col("kind") == "receipt") & (last_landing < F.lit(today))
+    return found.withColumn("used", used).select(
+        *KEYS, "kind", "day", "landed", "copies", F.when(F.col("used").isNotNull(), 1).when(unused, 0).alias("label"),
+        F.coalesce("used", last_landing + 1).alias("known")).withColumn(
+        "waits", F.col("label").isNull() & ((F.col("kind") == "receipt") | (F.col("day") + SHOP_DAYS_TO_LAND >= F.lit(today))))
 
 
 def receipt_label_stream(landings: DataFrame, labels: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Appends each coupon receipt to ``labels`` once, as soon as it is known whether the coupon was redeemed in time.
+    """Adds each coupon receipt to ``labels`` once, as soon as it is known whether the coupon was redeemed in time.
 
     ``landings`` holds receipts and uses as they land.  The label is 1 once a use up to 15 days after the receipt has
     landed, and 0 once none can count any more.  Columns: ``user_id``, ``merchant_id``, ``coupon_id``, ``received_on``,
     ``label`` and ``known_on``, the landing day that settled it.  Rows that :func:`set_aside_stream` takes have no part.
+
+    Every micro-batch writes its labels to a folder of its own, and what is still open beside the checkpoint's progress,
+    where the next one takes it up; closed receipts are not carried on.  A batch that runs again after a stop replaces both.
+    Folders of open rows before the last two are not read again; deleting them is left to whoever keeps the checkpoint.
     """
-    landed_on = F.to_date("landed_at")
     kind = F.when(reason_aside().isNull() & F.col("event").isin("receipt", "use"), F.col("event"))
     # rows that do not count stay in the stream, since time moves on with them too
-    rows = landings.select("user_id", "merchant_id", "coupon_id", kind.alias("kind"), F.unix_date(parse_day("date")).alias("day"),
-                           F.unix_date(landed_on).alias("landed"), midnight(landed_on).alias("event_time"))
-    known = (rows.withWatermark("event_time", "1 hour").groupBy("user_id", "merchant_id", "coupon_id").applyInPandasWithState(
-        label_receipts, "user_id long, merchant_id long, coupon_id string, received int, label int, known int", STATE,
-        "append", GroupStateTimeout.EventTimeTimeout))
-    out = known.select("user_id", "merchant_id", "coupon_id", F.date_from_unix_date("received").alias("received_on"), "label",
-                       F.date_from_unix_date("known").alias("known_on"))
-    writer = out.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint).option("path", labels)
-    return _start(writer, available_now)
+    rows = landings.select(*KEYS, kind.alias("kind"), F.unix_date(parse_day("date")).alias("day"),
+                           F.unix_date(F.to_date("landed_at")).alias("landed"), F.lit(1).cast("long").alias("copies"))
+    waiting = os.path.join(checkpoint, "open_receipts")
+
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        claim(spark, labels)
+        if batch_id:
+            batch = batch.union(spark.read.schema(OPEN).parquet(os.path.join(waiting, f"{BATCH}={batch_id - 1}")))
+        today = batch.agg(F.max("landed")).first()[0]
+        found = outcomes(batch, today).persist()
+        try:
+            copies = F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))
+            write_batch(found.where("label is not null").select("*", copies).select(
+                *KEYS, F.date_from_unix_date("day").alias("received_on"), "label", F.date_from_unix_date("known").alias("known_on")),
+                labels, batch_id)
+            still_open = found.where("waits").select(*batch.columns)
+            clock = spark.range(1).select(  # a row that only moves time on
+                *[F.lit(today if name == "landed" else None).cast(kind).alias(name) for name, kind in still_open.dtypes])
+            write_batch(still_open.union(clock), waiting, batch_id)
+        finally:
+            found.unpersist()
+
+    return _start(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(settle), available_now)
 
 
 def closed_days_stream(landings: DataFrame, output: str, checkpoint: str, lateness: int = 3,

@@ -17,13 +17,15 @@ MAX_FILES_PER_TRIGGER = 64
 
 
 def log_stream(spark: SparkSession, landing: str, schema: StructType, fmt: str = "parquet",
-               max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
+               max_files: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Rows of the log files landing under ``landing`` (a folder or glob).
 
+    Without ``max_files`` a micro-batch takes all files that have landed.
+
     CSV files have a header and their columns in the schema's order; all are
     read as text, so an id that is no number stays.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files) if max_files else spark.readStream
     if fmt == "csv":
         text = StructType([StructField(name, StringType()) for name in schema.names])
         return reader.schema(text).option("header", True).option("nullValue", "null").csv(landing)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from couponlens import streaming as st
 from couponlens.schemas import ONLINE_LANDINGS_SCHEMA, SHOP_LANDINGS_SCHEMA
+from couponlens.streaming.landed import OPEN, outcomes
 
 
 def land(spark, folder, rows, schema, batches, jobs):
@@ -52,6 +54,14 @@ def test_each_receipt_is_labelled_once_when_its_outcome_is_known(spark, scratch,
     assert sorted(map(tuple, aside), key=repr) == [("landed late", "late"), ("lost use", "late"), ("used", "bad_date"), (None, "no_coupon")]
 
 
+def test_outcomes_of_all_keys_are_found_together(spark):
+    rows = [(user, 5, "c", "receipt", 10, 10 + user % 2, 2) for user in range(3000)]
+    rows += [(user, 5, "c", "use", 25, 26, 1) for user in range(0, 3000, 3)] + [(None, None, None, None, None, 33, 0)]
+    found = outcomes(spark.createDataFrame(rows, OPEN), 33).where("kind = 'receipt'").groupBy("label", "known").agg(F.sum("copies"))
+    assert "Python" not in found._jdf.queryExecution().toString()  # no call for each key
+    assert sorted(map(tuple, found.collect())) == [(0, 33, 4000), (1, 26, 2000)]
+
+
 @pytest.mark.parametrize("batches", [1, 4])
 def test_days_close_as_rows_land(spark, scratch, batches):
     def row(landed, coupon, day):
