@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from couponlens.functions import blank_to_null, is_present, month_text, parse_day, ratio
 from couponlens.operators import consumption as cons
 from couponlens.operators.ranking import as_text, top_k
+from couponlens.session import dealt_by
 from couponlens.sources.tables import read_online_log
 
 TOP_K = 10
@@ -88,7 +89,8 @@ def merchant_consumption_by_month(spark: SparkSession, root: str) -> DataFrame:
 def user_online_consumption(spark: SparkSession, root: str) -> DataFrame:
     """Class counts per user and the number of distinct merchants among counted rows."""
     log = read_online_log(spark, root).select("user_id", "merchant_id", "coupon_id", "date")
-    return cons.class_counts(log, ["user_id"],
+    # nearly every row is a new pair of user and merchant, so counting before the shuffle would save nothing
+    return cons.class_counts(dealt_by(cons.filter_classified(log), "user_id"), ["user_id"],
                              extra=[F.count_distinct("merchant_id").alias("merchants")])
 
 

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -38,3 +38,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for ``name`` under the checkpoint folder."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def dealt_by(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with all rows of a key in one partition, in as many partitions as the session shuffles to.
+
+    Spark does not join these to larger ones.  Groupings that widen the rows or keep many groups then start
+    from a small share of them in each task.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)

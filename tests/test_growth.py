@@ -5,9 +5,12 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from couponlens.operators.calendars import daily_counts, unusual_days
+from couponlens.plans import online
+from couponlens.schemas import OFFLINE_SCHEMA, ONLINE_SCHEMA
 
 
 def test_unusual_days_without_a_row_for_each_day(spark):
@@ -30,3 +33,20 @@ def test_unusual_days_without_a_row_for_each_day(spark):
                          for day, k in zip(days, n) if abs(k - usual) > 3 * spread}
     found = {(r[0], r[1]): tuple(r)[2:] for r in unusual_days(counts, "shop", "day").collect()}
     assert found == expected and any(n == 0 for n, *_ in found.values())
+
+
+@pytest.fixture
+def visits(spark, scratch):
+    """Customers 0 to 99 buy from two shops of five each, online and in shops."""
+    rows = [(user, (user + step) % 5) for user in range(100) for step in (0, 1)]
+    for name, schema in (("online_log", ONLINE_SCHEMA), ("offline_log", OFFLINE_SCHEMA)):
+        spark.createDataFrame(rows, "user_id long, merchant_id long").select(*[
+            F.col(c) if c in ("user_id", "merchant_id") else F.lit("20160105" if c == "date" else None).cast(schema[c].dataType).alias(c)
+            for c in schema.names]).write.parquet(f"{scratch}/{name}.parquet")
+    return scratch
+
+
+def test_customers_are_counted_in_many_tasks(spark, visits):
+    found = online.user_online_consumption(spark, visits).withColumn("task", F.spark_partition_id()).collect()
+    assert {tuple(r)[1:5] for r in found} == {(0, 2, 0, 2)} and len(found) == 100
+    assert len({r.task for r in found}) > 4
