@@ -12,7 +12,7 @@ from couponlens.model.counted import fit_counted
 from couponlens.operators.day_summaries import daily_users, distinct_users
 from couponlens.operators.influence import influence
 from couponlens.plans.offline import related_merchants
-from couponlens.session import checkpoint_root, scratch_dir
+from couponlens.session import checkpoint_root, dealt_by, scratch_dir
 from couponlens.sources.tables import read_offline_log
 
 
@@ -52,10 +52,14 @@ def shop_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFra
     A shop's score adds up its similarity to each of the customer's shops that list it as related.
     """
     own = purchases(spark, root).select("user_id", "merchant_id").distinct()
-    listed = own.join(related_merchants(spark, root), "merchant_id").select(
-        "user_id", F.col("related_merchant_id").alias("merchant_id"), "similarity")
+    related = related_merchants(spark, root).groupBy("merchant_id").agg(
+        F.collect_list(F.struct(F.col("related_merchant_id").alias("merchant_id"), "similarity")).alias("related"))
     # the customer's own shops come along without a similarity, so that one grouping finds and drops them
-    scored = (listed.union(own.withColumn("similarity", F.lit(None).cast("double"))).groupBy("user_id", "merchant_id")
+    itself = F.array(F.struct("merchant_id", F.lit(None).cast("double").alias("similarity")))
+    listed = own.join(related, "merchant_id", "left").select(
+        "user_id", F.concat(itself, F.coalesce("related", F.array())).alias("shops"))
+    # each customer's lists meet before they become rows, which are many more
+    scored = (dealt_by(listed, "user_id").select("user_id", F.inline("shops")).groupBy("user_id", "merchant_id")
               .agg(F.round(F.sum("similarity"), 9).alias("score"), F.count("similarity").alias("because_of"),
                    F.count("*").alias("n")).where("n = because_of"))
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), "merchant_id")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from couponlens.operators.calendars import daily_counts, unusual_days
-from couponlens.plans import online
+from couponlens.plans import customers, online
 from couponlens.schemas import OFFLINE_SCHEMA, ONLINE_SCHEMA
 
 
@@ -50,3 +50,8 @@ def test_customers_are_counted_in_many_tasks(spark, visits):
     found = online.user_online_consumption(spark, visits).withColumn("task", F.spark_partition_id()).collect()
     assert {tuple(r)[1:5] for r in found} == {(0, 2, 0, 2)} and len(found) == 100
     assert len({r.task for r in found}) > 4
+
+
+def test_customers_get_recommendations_in_many_tasks(spark, visits):
+    found = customers.shop_recommendations(spark, visits).withColumn("task", F.spark_partition_id()).collect()
+    assert len({r.user_id for r in found}) == 100 and len({r.task for r in found}) > 4
