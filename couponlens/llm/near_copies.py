@@ -5,11 +5,13 @@ tree is the sorted prefix trie of its signatures: documents below the same
 node share that prefix.  Matching starts at full depth and the prefix is
 shortened until a pair at the threshold meets in some tree with the asked
 probability.  That depth follows from the threshold and the number of trees,
-so it is the same for all documents.  Documents are dealt to small blocks, next
-to the smallest document that they meet, and two blocks are compared exactly if
-some node holds documents of both.  Large groups thus spread over many tasks;
-pairs themselves are never written, only each document's number of links and
-the links that hold a class together.
+so it is the same for all documents.  Documents are dealt to blocks, next to the
+smallest document that they meet, and two blocks are compared exactly if some
+node holds documents of both.  The smaller block then visits the larger one, and
+blocks grow with the root of their group, so that a large group spreads over many
+tasks without each document going to most of them.  Pairs themselves are never
+written, only each document's number of links and the links that hold a class
+together.
 """
 
 from __future__ import annotations
@@ -20,15 +22,17 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from couponlens.llm.common import batch_of, without, written
 
 SHINGLE_WORDS, THRESHOLD = 5, 0.8
 TREES, FULL_DEPTH, RECALL = 32, 12, 0.999
-#: Characters of text and documents in one block.
-BLOCK_CHARS, BLOCK_DOCUMENTS = 4_000_000, 256
+#: Most characters of text in one block, and documents in one before its group is cut.
+BLOCK_CHARS, BLOCK_DOCUMENTS = 4_000_000, 64
+#: Documents compared at once with as many others.
+TILE = 1024
 MOST_KEPT_WORDS = 400_000
 
 
@@ -142,95 +146,142 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 COMPARED = pa.schema([("id", pa.int64()), ("hub", pa.int64()), ("links", pa.int64())])
+#: Documents by id: how many copies each stands for, and its shingles.
+Documents = dict[int, tuple[int, np.ndarray]]
 
 
-def compare(ids: np.ndarray, sides: np.ndarray, copies: np.ndarray, sets: list[np.ndarray],
-            threshold: float, two_blocks: bool) -> list[tuple]:
-    """Links between the documents of one block, or between those of two (by side).
-
-    Gives for each document the smallest id that links tie it to here and the
-    number of documents, copies included, that it links to.
-    """
-    n, sizes = len(ids), np.array([len(s) for s in sets])
-    values = np.concatenate(sets)
-    owners = np.repeat(np.arange(n), sizes)
+def in_common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set on the left has in common with each on the right."""
+    n, sets = len(left) + len(right), left + right
+    values, owners = np.concatenate(sets), np.repeat(np.arange(n), [len(s) for s in sets])
     order = np.argsort(values, kind="stable")
     values, owners = values[order], owners[order]
-    new = np.append(True, values[1:] != values[:-1])
-    group = np.cumsum(new) - 1
-    shared = np.bincount(group)[group] > 1
-    owners, group = owners[shared], np.unique(group[shared], return_inverse=True)[1]
-    common = np.zeros((n, n), np.float32)
+    group = np.cumsum(np.append(True, values[1:] != values[:-1])[:len(values)]) - 1
+    on_right = owners >= len(left)
+    both = (np.bincount(group, on_right) > 0) & (np.bincount(group, ~on_right) > 0)
+    owners, group = owners[both[group]], (np.cumsum(both) - 1)[group[both[group]]]
+    common = np.zeros((len(left), len(right)), np.float32)
     width = max(1, 8_000_000 // n)  # shingles at once, so that the matrix stays small
-    cuts = np.searchsorted(group, np.arange(0, (group[-1] + 1 if len(group) else 0) + width, width))
-    for k, (start, end) in enumerate(zip(cuts[:-1], cuts[1:])):
-        has = np.zeros((n, min(width, int(group[-1]) + 1 - k * width)), np.float32)
-        has[owners[start:end], group[start:end] - k * width] = 1
-        common += has @ has.T
-    linked = common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-6
-    np.fill_diagonal(linked, False)
-    if two_blocks:  # pairs of one block are counted where that block is alone
-        linked &= sides[:, None] != sides[None, :]
-    hub = np.arange(n)
-    while True:  # the smallest row that a row is tied to, over any number of links
-        least = np.where(linked, hub[None, :], n).min(1)
-        least = np.minimum(least, hub)
-        least = least[least]
-        if (least == hub).all():
+    for first in range(0, int(both.sum()), width):
+        start, end = np.searchsorted(group, (first, first + width))
+        has = np.zeros((n, min(width, int(group[-1]) + 1 - first)), np.float32)
+        has[owners[start:end], group[start:end] - first] = 1
+        common += has[:len(left)] @ has[len(left):].T
+    return common
+
+
+def compare(left: Documents, right: Documents, threshold: float) -> Iterator[tuple]:
+    """Links between documents on the left and on the right, which may be the same ones.
+
+    Gives for each linked document the smallest id that links tie it to here and the
+    number of documents, copies included, that it links to.
+    """
+    sides = [(np.array(list(side)), np.array([copies for copies, _ in side.values()]),
+              [found for _, found in side.values()]) for side in (left, right)]
+    (ids, copies, sets), (other_ids, other_copies, other_sets) = sides
+    common = in_common(sets, other_sets)
+    sizes, other_sizes = (np.array([len(s) for s in found]) for found in (sets, other_sets))
+    linked = common >= threshold * (sizes[:, None] + other_sizes[None, :] - common) - 1e-6
+    linked &= ids[:, None] != other_ids[None, :]
+    hub, other_hub, none = ids, other_ids, np.iinfo(np.int64).max
+    while True:  # the smallest id that a row is tied to, over any number of links
+        least = np.minimum(hub, np.where(linked, other_hub[None, :], none).min(1))
+        other_least = np.minimum(other_hub, np.where(linked, least[:, None], none).min(0))
+        if (least == hub).all() and (other_least == other_hub).all():
             break
-        hub = least
-    links = linked @ copies
-    return list(zip(ids.tolist(), ids[hub].tolist(), links.tolist()))
+        hub, other_hub = least, other_least
+    found = [(ids, hub, linked @ other_copies)]
+    if left is not right:
+        found.append((other_ids, other_hub, copies @ linked))
+    for rows in found:
+        yield from (row for row in zip(*(column.tolist() for column in rows)) if row[2])
 
 
 def _compared(words: int, threshold: float):
-    def finish(key: list[int], held: dict[int, tuple]) -> pa.RecordBatch:
-        rows = [(i, *held[i]) for i in sorted(held)]
-        ids, sides, copies, sets = zip(*rows)
-        return batch_of(compare(np.array(ids), np.array(sides), np.array(copies), sets, threshold,
-                                two_blocks=key[0] != key[1]), COMPARED)
+    def tiles(side: Documents) -> list[Documents]:
+        rows = sorted(side.items())
+        return [dict(rows[n:n + TILE]) for n in range(0, len(rows), TILE)]
+
+    def finish(share: int, residents: Documents, guests: Documents) -> Iterator[pa.RecordBatch]:
+        at_home, visiting = tiles(residents), tiles(guests)
+        for n, tile in enumerate(at_home):
+            # residents meet one another where the first guests come
+            for other in visiting + (at_home[n:] if share == 0 else []):
+                found = list(compare(tile, other, threshold))
+                if found:
+                    yield batch_of(found, COMPARED)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, held = None, {}
+        key, sides = None, ({}, {})
         for batch in batches:
-            for *here, i, side, copies, text in zip(*(c.to_pylist() for c in batch.columns)):
-                if here != key and held:
-                    yield finish(key, held)
-                    held = {}
-                key = here
-                held[i] = side, copies, shingles(text or "", words)
-        if held:
-            yield finish(key, held)
+            for host, share, guest, i, copies, text in zip(*(c.to_pylist() for c in batch.columns)):
+                if (host, share) != key:
+                    if key:
+                        yield from finish(key[1], *sides)
+                    key, sides = (host, share), ({}, {})
+                sides[guest][i] = copies, shingles(text or "", words)
+        if key:
+            yield from finish(key[1], *sides)
     return run
 
 
+def block_of(group: str, part: Column) -> Column:
+    return F.xxhash64(group, part.cast("long"))
+
+
 def in_blocks(texts: DataFrame, block_chars: int, block_documents: int) -> DataFrame:
-    """Documents that share a node with others: ``id``, ``copies``, their shared ``nodes`` and a ``block``.
+    """Documents that share a node with others: ``id``, ``copies``, ``chars``, their shared ``nodes`` and a ``block``.
 
-    Those with the same smallest neighbour share a block, or several where they are many.
+    Those with the same smallest neighbour, ``nearest``, share a block, or are dealt to several ``parts`` where they are
+    many.  Parts grow in number and in size with the root of the group.
     """
     under = texts.select("id", "copies", "chars", F.explode("nodes").alias("node"))
     shared = under.groupBy("node").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     met = written(under.join(shared, "node").groupBy("id").agg(
         F.max("copies").alias("copies"), F.max("chars").alias("chars"), F.min("first").alias("nearest"),
         F.collect_set("node").alias("nodes")), "met")
-    parts = met.groupBy("nearest").agg(F.greatest(
-        F.lit(1), F.ceil(F.sum("chars") / block_chars), F.ceil(F.count("*") / block_documents)).alias("parts"))
+    parts = met.groupBy("nearest").agg(F.greatest(F.lit(1), F.ceil(F.sum("chars") / block_chars), F.ceil(
+        F.sqrt(F.count("*") / block_documents))).alias("parts"))
     return written(met.join(parts, "nearest").select(
-        "id", "copies", "nodes", F.xxhash64("nearest", F.pmod(F.xxhash64("id"), "parts")).alias("block")), "blocks")
+        "id", "copies", "chars", "nodes", "nearest", "parts",
+        block_of("nearest", F.pmod(F.xxhash64("id"), "parts")).alias("block")), "blocks")
 
 
-def meetings(blocks: DataFrame) -> DataFrame:
-    """Which blocks to compare: ``low`` and ``high``, once for each ``block`` of the two with its ``side``.
+def visits(blocks: DataFrame, block_chars: int) -> DataFrame:
+    """Where each ``block`` is compared: at its ``host``, as a ``guest`` (1) or at home (0).
 
-    A block of several documents also meets itself.
+    Of two blocks that meet, the one with fewer documents is the guest.  A host's guests come in as many ``shares`` as
+    keep each about as large as the host.  Parts of a group all meet; others do if they share a node.
     """
-    reached = blocks.select("block", F.explode("nodes").alias("node")).distinct()
-    two = (reached.toDF("low", "node").join(reached.toDF("high", "node"), "node").where("low < high")
-           .select("low", "high").distinct())
-    own = blocks.groupBy("block").count().where("count > 1")
-    return two.select("low", "high", F.posexplode(F.array("low", "high")).alias("side", "block")).union(
-        own.select("block", "block", F.lit(0), "block"))
+    reached = blocks.select("nearest", "block", F.explode("nodes").alias("node")).distinct()
+    other = reached.toDF("other_nearest", "other", "node")
+    near = reached.join(other, "node").where("nearest < other_nearest").select("block", "other").distinct()
+    cut = blocks.where("parts > 1").select("nearest", "parts").distinct().select(
+        "nearest", F.explode(F.sequence(F.lit(1), F.col("parts") - 1)).alias("n"))
+    cut = cut.select("nearest", "n", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("m"))
+    two = near.union(cut.select(block_of("nearest", F.col("n")), block_of("nearest", F.col("m"))))
+    sizes = written(blocks.groupBy("block").agg(F.count("*").alias("docs"), F.sum("chars").alias("chars")), "block-sizes")
+    size = F.struct("docs", "block", "chars")
+    pairs = (two.join(sizes.select("block", size.alias("a")), "block")
+             .join(sizes.select(F.col("block").alias("other"), size.alias("b")), "other")
+             .select(F.greatest("a", "b").alias("host"), F.least("a", "b").alias("guest")))
+    pairs = written(pairs.select(F.col("host.block").alias("host"), "guest.*"), "visits")
+    guests = pairs.groupBy(F.col("host").alias("block")).agg(F.sum("docs").alias("guests"), F.sum("chars").alias("guest_chars"))
+    hosts = sizes.join(guests, "block", "left").where("docs > 1 or guests > 0").select(
+        F.col("block").alias("host"), F.coalesce(F.greatest(
+            F.lit(1), F.ceil(F.col("guests") / F.greatest("docs", F.lit(BLOCK_DOCUMENTS))),
+            F.ceil(F.col("guest_chars") / block_chars)), F.lit(1)).alias("shares"))
+    return pairs.join(hosts, "host").select("block", "host", "shares", F.lit(1).alias("guest")).union(
+        hosts.select("host", "host", "shares", F.lit(0)))
+
+
+def dealt(blocks: DataFrame, block_chars: int) -> DataFrame:
+    """One row for each document and each ``share`` of a ``host`` where it is compared."""
+    # guests go to one share, residents to each
+    share = F.when(F.col("guest") == 1, F.array(F.pmod(F.xxhash64("id"), "shares"))).otherwise(
+        F.sequence(F.lit(0), F.col("shares") - 1))
+    return blocks.select("id", "block", "copies").join(visits(blocks, block_chars), "block").select(
+        "host", F.explode(share).alias("share"), "guest", "id", "copies")
 
 
 def near_copies(docs: DataFrame, threshold: float = THRESHOLD, words: int = SHINGLE_WORDS,
@@ -253,10 +304,10 @@ def near_copies(docs: DataFrame, threshold: float = THRESHOLD, words: int = SHIN
         F.min_by("chars", "id").alias("chars")), "texts")
     blocks = in_blocks(texts.where("id is not null"), block_chars, block_documents)
     compared = written(
-        blocks.select("id", "block", "copies").join(meetings(blocks), "block")
+        dealt(blocks, block_chars)
         .join(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), "id")
-        .select("low", "high", "id", "side", "copies", "text")
-        .repartition("low", "high").sortWithinPartitions("low", "high")
+        .select("host", "share", "guest", "id", "copies", "text")
+        .repartition("host", "share").sortWithinPartitions("host", "share")
         .mapInArrow(_compared(words, threshold), "id long, hub long, links long"), "compared")
     classes = components(compared.select(F.col("id").alias("a"), F.col("hub").alias("b")))
     links = compared.groupBy("id").agg(F.sum("links").alias("links"))

@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from couponlens.llm import near_copies as near
 from couponlens.llm.exact_copies import OwnerTrie, drop_copies, find_copies, merge_owner
@@ -75,6 +76,16 @@ def test_links_and_classes_match_all_pairs(spark, block_documents):
     assert {i: r.class_id for i, r in found.items()} == {i: top(i) for i in range(len(texts))}
 
 
+def test_documents_of_a_large_group_are_not_sent_to_every_block(spark):
+    def sent(n: int) -> int:
+        # most documents share each of six nodes, the others one of a few smaller ones
+        nodes = F.array(*[F.when(F.pmod(F.xxhash64("id", F.lit(tree)), F.lit(3)) > 0, tree).otherwise(
+            100 + 10 * tree + F.pmod("id", F.lit(9))).cast("long") for tree in range(6)])
+        texts = spark.range(n).select("id", F.lit(1).alias("copies"), F.lit(10).alias("chars"), nodes.alias("nodes"))
+        return near.dealt(near.in_blocks(texts, 10 ** 9, 4), 10 ** 9).count()
+    assert sent(2048) < 10 * sent(512)  # 16 times with the square, 8 with the root of the group
+
+
 def test_odd_rows_have_a_class_each(odd_docs, no_docs):
     assert near.near_copies(odd_docs).count() == odd_docs.count()
     assert near.near_copies(no_docs).count() == 0
