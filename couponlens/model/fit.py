@@ -13,6 +13,8 @@ generated JVM code and lets a saved model score a stream.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +31,21 @@ def assemble(df: DataFrame, output: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol=output).transform(df)
 
 
+def count_equal(train: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """One row for equal rows of ``train``: ``label``, the features and their number as ``weight``."""
+    return train.groupBy(F.col("label").cast("double").alias("label"), *features).agg(
+        F.count("*").cast("double").alias("weight"))
+
+
+def variance_ratio(rows: DataFrame) -> float:
+    """By how much an L2 penalty must grow on weighted rows to act as on the single rows they stand for.
+
+    MLlib's variance of weighted rows divides by n - squares / n, that of single rows by n - 1.
+    """
+    n, squares = rows.agg(F.sum("weight"), F.sum(F.col("weight") ** 2)).first()
+    return (n - squares / n) / (n - 1) if n and n > 1 else 1.0
+
+
 def fit_model(train: DataFrame, max_iter: int = MAX_ITER, reg: float = REG_PARAM,
               elastic_net: float = 0.0) -> LogisticRegressionModel:
     """Fits the model on rows carrying ``label`` and the three features.
@@ -36,13 +53,9 @@ def fit_model(train: DataFrame, max_iter: int = MAX_ITER, reg: float = REG_PARAM
     Equal rows become one row weighted by their number, cached for the
     iterations and released afterwards.
     """
-    equal = train.groupBy(F.col("label").cast("double").alias("label"), *FEATURES).agg(
-        F.count("*").cast("double").alias("weight"))
-    rows = assemble(equal).select("label", "features", "weight").persist()
+    rows = assemble(count_equal(train)).select("label", "features", "weight").persist()
     try:
-        n, squares = rows.agg(F.sum("weight"), F.sum(F.col("weight") ** 2)).first()
-        # MLlib's variance of weighted rows divides by n - squares / n, that of single rows by n - 1
-        ratio = (n - squares / n) / (n - 1) if n and n > 1 else 1.0
+        ratio = variance_ratio(rows)
         flat, square = reg * elastic_net * ratio ** 0.5, reg * (1 - elastic_net) * ratio
         lr = LogisticRegression(labelCol="label", featuresCol="features", weightCol="weight", maxIter=max_iter,
                                 regParam=flat + square, elasticNetParam=flat / (flat + square) if flat else 0.0,

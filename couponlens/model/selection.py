@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from couponlens.functions import REDEMPTION_WINDOW_DAYS
 from couponlens.model.evaluate import exact_auc_by
+from couponlens.model.fit import count_equal, variance_ratio
 from couponlens.schemas import FEATURES
 
 COUNTS = ("user_receipts", "merchant_receipts", "coupon_receipts", "user_redeemed", "merchant_redeemed",
@@ -36,12 +37,22 @@ def with_history(receipts: DataFrame) -> DataFrame:
 
 
 def fit_penalties(train: DataFrame, features: Sequence[str], penalties: Sequence[float]) -> list[PipelineModel]:
-    """One model for each penalty; each takes rows with the named features."""
+    """One model for each penalty; each takes rows with the named features.
+
+    What is on the receipt itself takes few distinct values, so equal receipts are counted first; those with a history
+    hardly ever are equal.
+    """
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    rows = assembler.transform(train).select(F.col("label").cast("double").alias("label"), "features").persist()
     regression = LogisticRegression(maxIter=MOST_STEPS, tol=TOLERANCE, standardization=True, family="binomial")
+    counted = set(features) <= set(FEATURES)
+    if counted:
+        rows = assembler.transform(count_equal(train, features)).select("label", "features", "weight").persist()
+        regression.setWeightCol("weight")
+    else:
+        rows = assembler.transform(train).select(F.col("label").cast("double").alias("label"), "features").persist()
     try:
-        return [PipelineModel([assembler, regression.fit(rows, {regression.regParam: p})]) for p in penalties]
+        ratio = variance_ratio(rows) if counted else 1.0
+        return [PipelineModel([assembler, regression.fit(rows, {regression.regParam: p * ratio})]) for p in penalties]
     finally:
         rows.unpersist()
 

@@ -10,7 +10,7 @@ from couponlens.model import features as feat
 from couponlens.model.selection import score_with, select_model, with_history
 from couponlens.operators.history import daily_events, event, known_before
 from couponlens.schemas import FEATURES, PREDICTION_HEADER
-from couponlens.session import checkpoint_root, scratch_dir
+from couponlens.session import checkpoint_root, dealt_by, scratch_dir
 from couponlens.sinks.text import write_predictions
 from couponlens.sources.tables import read_offline_log, read_online_log, read_scoring_log
 
@@ -34,6 +34,8 @@ def history_features(offline: DataFrame, scoring: DataFrame, online: DataFrame)
         events = events.union(daily_events(scoring.where("coupon_id is not null"), key, event(received)))
         if key == "user_id":
             events = events.union(daily_events(online, key, event(used, "purchases")))
+            # a user has few events a day, so they are brought together once and not counted before
+            events = dealt_by(events, key)
         known = known_before(events, key).withColumnsRenamed(
             {"day": "received_on", "receipts": f"{name}_receipts", "redeemed": f"{name}_redeemed"})
         if key != "user_id":

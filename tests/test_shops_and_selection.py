@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from couponlens.model import selection
+from couponlens.operators.history import daily_events, event, known_before
 from couponlens.plans import customers, history, offline
 from couponlens.schemas import OFFLINE_SCHEMA, ONLINE_SCHEMA, SCORING_SCHEMA
 from couponlens.sinks.text import read_predictions
@@ -78,6 +79,26 @@ def test_selection_judges_every_candidate_on_the_latest_month(spark, receipts, s
     assert written.agg(F.sum("use_prob")).first()[0] == pytest.approx(again.agg(F.sum("use_prob")).first()[0])
 
 
+def test_only_days_to_know_the_history_of_have_a_row(spark):
+    days = [(1, "receipts", 1), (1, "purchases", 2), (1, "purchases", 3), (1, None, 4), (2, "purchases", 1)]
+    events = spark.createDataFrame([], "user_id long, day date, receipts int, redeemed int, purchases int, asked boolean")
+    for user, kind, day in days:
+        row = spark.range(1).select(F.lit(user).cast("long").alias("user_id"), F.make_date(F.lit(2016), F.lit(5), F.lit(day)).alias("day"))
+        events = events.union(daily_events(row, "user_id", event("day", kind)))
+    found = {(r.user_id, r.day.day): (r.receipts, r.purchases, r.last_receipt and r.last_receipt.day)
+             for r in known_before(events, "user_id").collect()}
+    assert found == {(1, 1): (0, 0, None), (1, 4): (1, 2, 1)}
+
+
+def test_equal_receipts_are_fitted_as_one_row(spark, receipts, monkeypatch):
+    fitted = []
+    fit = selection.LogisticRegression.fit
+    monkeypatch.setattr(selection.LogisticRegression, "fit", lambda self, rows, *a: fitted.append(rows.count()) or fit(self, rows, *a))
+    train = receipts.where("source = 'history'")
+    selection.fit_penalties(train, selection.FEATURE_SETS["receipt"], [0.1])
+    assert fitted == [train.select("label", *selection.FEATURE_SETS["receipt"]).distinct().count()]
+
+
 def test_selection_without_anything_to_learn(spark, scratch):
     for name, schema in (("offline_log", OFFLINE_SCHEMA), ("online_log", ONLINE_SCHEMA), ("scoring_log", SCORING_SCHEMA)):
         spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
