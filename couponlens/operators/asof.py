last_purchase_before_receipt: join only the days with receipts

Symptom: The query shuffled 5.3 times as many bytes as it reads.
Evidence: After the last earlier purchase was known, every day of every customer went through another shuffle to the receipts, though only about one in eight of these rows was a day with a receipt.
Fix: Days with receipts are kept apart from days with purchases in each customer's ordered list, and only those with an earlier purchase are joined to the receipts. A customer still has at most two rows a day there, so very active customers stay small.
Effect: at 1 GB of input CPU 1252 -> 767 s, shuffle 5.63 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 403 -> 537 MB; at 6 GB of input CPU 4198 -> 3318 s, shuffle 34.34 -> 22.90 GB, spill 0.00 -> 0.00 GB, read 7.25 -> 7.25 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 403 -> 570 MB; with hot keys, at 1 GB of input CPU 834 -> 856 s, shuffle 5.68 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 436 -> 537 MB.

@@ -10,11 +10,13 @@ def latest_before(rows: DataFrame, events: DataFrame, key: str, day: str) -> Dat
     """``rows`` with ``latest``: the event of the same ``key`` on the latest day before ``day``.
 
     ``events`` has ``key``, ``day`` and ``event``, a struct; of several on a day the smallest counts.  Days that are asked
-    for and days with events form one ordered list for each key, which holds at most a row for each
+    for and days with events form one ordered list for each key, which holds at most two rows for each
     day of the calendar, so no event is compared with any row.
     """
-    asked = rows.select(key, F.col(day).alias("day"), F.lit(None).cast(events.schema["event"].dataType).alias("event"))
-    days = asked.union(events.select(key, "day", "event")).groupBy(key, "day").agg(F.min("event").alias("event"))
-    earlier = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    known = days.select(key, F.col("day").alias(day), F.last("event", ignorenulls=True).over(earlier).alias("latest"))
+    happened = events.where("event is not null").groupBy(key, "day").agg(F.min("event").alias("event"))
+    asked = rows.select(key, F.col(day).alias("day")).distinct().withColumn("event", F.lit(None).cast(happened.schema["event"].dataType))
+    # nulls come first, so a day that is asked for stands before the event of that day and after all earlier ones
+    earlier = Window.partitionBy(key).orderBy("day", "event").rowsBetween(Window.unboundedPreceding, -1)
+    found = happened.union(asked).withColumn("latest", F.last("event", ignorenulls=True).over(earlier))
+    known = found.where("event is null and latest is not null").select(key, F.col("day").alias(day), "latest")
     return rows.join(known, [key, day], "left")
